@@ -13,12 +13,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .catalog import ACCOUNTS, OBJEKTS, SPECS, UNITS
-from .operators import checks, conform, history, merge, ownership, reports, rollups
+from .catalog import ACCOUNTS, BY_NAME, OBJEKTS, OWNER_RELATIONSHIPS, SPECS, UNITS
+from .operators import checks, conform, deletes, history, merge, ownership, profile, reports, rollups
 from .operators.batches import incremental_records, latest_now, typed_records
-from .session import use_utc
+from .plans import sync
+from .session import output_path, use_utc
 from .sources import pages as pg
-from .sources.tables import load_table, load_tables, table_path, write_version
+from .sources.tables import (
+    empty_table,
+    load_table,
+    load_tables,
+    read_table,
+    table_path,
+    write_table,
+    write_version,
+)
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,3 +435,147 @@ def approx_sync_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_changed_records_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct records changed per object and day."""
     return history.approx_changed_per_day(_sync_records(spark, data_dir))
+
+
+# ---------------------------------------------------------------- syncs and gates
+
+
+def gate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation that blocks the account batch; writes the merged table only when none exists."""
+    recs = conform.drop_deleted(incremental_records(_sync_records(spark, data_dir)))
+    recs = recs.where(F.col("object_type") == ACCOUNTS.object_type)
+    tables = {"accounts": _table(spark, data_dir, "accounts")}
+    violations = sync.gate_violations(recs, ACCOUNTS, tables)
+    if violations.isEmpty():
+        folded = merge.fold_duplicates(typed_records(recs, ACCOUNTS), ACCOUNTS)
+        write_version(spark, merge.upsert(tables["accounts"], folded, ACCOUNTS), ACCOUNTS, "gate_batch")
+    return violations
+
+
+def full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the latest full extract of each object into its table, parents first."""
+    pages = _pages(spark, data_dir)
+    results, _ = sync.full_sync(spark, pg.sync_records(pages), pg.extract_status(pages), load_tables(spark, data_dir))
+    return results
+
+
+def incremental_sync(spark: SparkSession, data_dir: str, hours: int = 24, now: dt.datetime | None = None) -> DataFrame:
+    """Apply the changes of the last ``hours`` to all four tables with one cutoff."""
+    pages = _pages(spark, data_dir)
+    now = now or latest_now(pages)
+    results, _ = sync.incremental_sync(spark, pg.sync_records(pages, with_extract=True),
+                                       load_tables(spark, data_dir), now, hours)
+    return results
+
+
+# ---------------------------------------------------------------- profiles and summaries
+
+
+def sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records fetched, left after deletions and distinct ids per sync extract."""
+    pages = _pages(spark, data_dir)
+    return profile.sync_counts(pg.sync_records(pages), pg.extract_status(pages))
+
+
+def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often incoming records carry and fill each mapped source field."""
+    recs = conform.drop_deleted(_sync_records(spark, data_dir))
+    return profile.field_fill_rates(spark, recs)
+
+
+def constraint_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per scope, table and rule, for stored tables and incoming records."""
+    tables = load_tables(spark, data_dir)
+    recs = conform.drop_deleted(_sync_records(spark, data_dir))
+    incoming = checks.incoming_violations(recs, ("missing_field", "not_null", "domain"))
+    return profile.violation_summary([checks.check_primary_key(tables), checks.check_foreign_keys(tables)], [incoming])
+
+
+def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming records split into clean and quarantined ones; returns the quarantined with their rules.
+
+    Both sets are written under the checkpoint folder: quarantined records with their
+    original text and rules, clean records unchanged.
+    """
+    tables = load_tables(spark, data_dir)
+    recs = conform.drop_deleted(_sync_records(spark, data_dir))
+    bad = profile.quarantine(recs, tables)
+    root = output_path(spark, "quarantine")
+    keys = ["extract_id", "page_no", "pos"]
+    recs.join(bad, keys).write.parquet(f"{root}/quarantined")
+    recs.join(bad, keys, "left_anti").write.parquet(f"{root}/clean")
+    return spark.read.parquet(f"{root}/quarantined").select(*keys, "table", "id", "rules")
+
+
+# ---------------------------------------------------------------- deletes
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return spark.read.parquet(table_path(data_dir, "delete_requests"))
+
+
+def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested buildings, units and ownerships deleted with all their dependants."""
+    t = load_tables(spark, data_dir)
+    removed, kept = deletes.cascade(_requests(spark, data_dir), t["objekts"], t["units"], t["owner_relationships"])
+    for name, df in kept.items():
+        write_version(spark, df, BY_NAME[name], "delete_cascade")
+    return removed
+
+
+def delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that block deleting requested accounts."""
+    t = load_tables(spark, data_dir)
+    reqs = _requests(spark, data_dir)
+    _, kept = deletes.cascade(reqs, t["objekts"], t["units"], t["owner_relationships"])
+    return deletes.restrict(reqs, t["accounts"], kept["objekts"], kept["owner_relationships"])
+
+
+def apply_delete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete requests carried out with cascades; referenced accounts are refused."""
+    t = load_tables(spark, data_dir)
+    result, kept = deletes.apply_requests(_requests(spark, data_dir), t["accounts"], t["objekts"], t["units"],
+                                          t["owner_relationships"])
+    for spec in SPECS:
+        write_version(spark, kept[spec.name], spec, "apply_delete_requests")
+    return result
+
+
+# ---------------------------------------------------------------- storage
+
+
+def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table written with its fixed schema and read back unchanged; an unwritten table reads empty."""
+    use_utc(spark)
+    rows = []
+    root = output_path(spark, "roundtrip")
+    for spec in SPECS:
+        df = load_table(spark, data_dir, spec.name)
+        path = write_table(df, f"{root}/{spec.name}", spec)
+        back = read_table(spark, path, spec)
+        same_rows = df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty()
+        rows.append((spec.name, df.count(), back.count(), same_rows, back.schema == spec.schema))
+    never = read_table(spark, f"{root}/never_written", OWNER_RELATIONSHIPS)
+    rows.append(("never_written", 0, never.count(), never.isEmpty(), never.schema == OWNER_RELATIONSHIPS.schema))
+    return spark.createDataFrame(
+        rows, "table string, rows_written bigint, rows_read bigint, same_rows boolean, same_schema boolean")
+
+
+def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four tables emptied, ownerships first and accounts last, schemas kept."""
+    use_utc(spark)
+    rows = []
+    for spec in reversed(SPECS):
+        before = load_table(spark, data_dir, spec.name).count()
+        after = write_version(spark, empty_table(spark, spec), spec, "reset_tables").count()
+        rows.append((spec.name, before, after))
+    return spark.createDataFrame(rows, "table string, rows_before bigint, rows_after bigint")
+
+
+def export_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five account fields of every export extract, written as UTF-8 JSON lines per extract."""
+    recs = pg.read_pages(_pages(spark, data_dir).where(F.col("sync_mode") == "export"), "export")
+    path = output_path(spark, "export_accounts")
+    pg.export_json(recs, path)
+    return pg.export_rows(spark.read.schema(pg.EXPORT_FILE_SCHEMA).json(path))

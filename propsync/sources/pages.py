@@ -170,3 +170,44 @@ def read_pages(pages: DataFrame, mode: str = "sync", with_extract: bool = False)
 def sync_records(pages: DataFrame, with_extract: bool = False) -> DataFrame:
     """Records a sync reads from full and incremental extracts."""
     return read_pages(pages.filter(F.col("sync_mode").isin(*SYNC_MODES)), "sync", with_extract)
+
+
+# The export file: the five exported account fields and the metadata object, in source order.
+EXPORT_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("extract_id", T.LongType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("attributes", T.StructType([T.StructField("type", T.StringType()),
+                                                  T.StructField("url", T.StringType())])),
+        T.StructField("Id", T.StringType()),
+        T.StructField("Name", T.StringType()),
+        T.StructField("FirstName", T.StringType()),
+        T.StructField("LastName", T.StringType()),
+        T.StructField("IsPersonAccount", T.BooleanType()),
+    ]
+)
+
+
+def export_json(records: DataFrame, path: str) -> None:
+    """Write export records as UTF-8 JSON lines, one folder per extract.
+
+    JSON types come back from the text map: the metadata object is decoded, the flag is a
+    boolean, nulls are written as null, and non-ASCII text is written unescaped.
+    """
+    rec = F.col("record")
+    out = records.select(
+        "extract_id", "page_no", "pos",
+        F.from_json(rec["attributes"], EXPORT_FILE_SCHEMA["attributes"].dataType).alias("attributes"),
+        rec["Id"].alias("Id"), rec["Name"].alias("Name"), rec["FirstName"].alias("FirstName"),
+        rec["LastName"].alias("LastName"),
+        F.when(rec["IsPersonAccount"] == "true", True).when(rec["IsPersonAccount"] == "false", False).alias("IsPersonAccount"),
+    )
+    (out.repartition("extract_id").write.partitionBy("extract_id")
+     .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
+
+
+def export_rows(written: DataFrame) -> DataFrame:
+    """The exported records as rows, read back from the written files."""
+    return written.select("extract_id", "page_no", "pos", "Id", "Name", "FirstName", "LastName", "IsPersonAccount",
+                          F.col("attributes.type").alias("attributes_type"))
