@@ -14,9 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .catalog import ACCOUNTS, BY_NAME, OBJEKTS, OWNER_RELATIONSHIPS, SPECS, UNITS
-from .operators import checks, conform, deletes, history, merge, ownership, profile, reports, rollups
+from .operators import (
+    checks,
+    conform,
+    deletes,
+    formulas,
+    hierarchy,
+    history,
+    merge,
+    ownership,
+    profile,
+    reports,
+    rollups,
+)
 from .operators.batches import incremental_records, latest_now, typed_records
 from .plans import sync
+from .streaming import engine, monitors
+from .streaming import sync_stream as sync_stream_mod
 from .session import output_path, use_utc
 from .sources import pages as pg
 from .sources.tables import (
@@ -579,3 +593,101 @@ def export_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "export_accounts")
     pg.export_json(recs, path)
     return pg.export_rows(spark.read.schema(pg.EXPORT_FILE_SCHEMA).json(path))
+
+
+# ---------------------------------------------------------------- hierarchy and formulas
+
+
+def account_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's top-level parent and depth, with broken chains and cycles flagged."""
+    return hierarchy.account_hierarchy(_table(spark, data_dir, "accounts"))
+
+
+def recompute_formula_fields(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Formula columns of buildings and ownerships recomputed from their inputs, beside the stored values."""
+    t = {n: _table(spark, data_dir, n) for n in ("objekts", "units", "owner_relationships")}
+    return formulas.recompute_formula_fields(t["objekts"], t["units"], t["owner_relationships"], as_of)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _landing(data_dir: str) -> tuple[str, str]:
+    """The folder landed pages arrive in and the file pattern of page files."""
+    return data_dir.rstrip("/"), "api_pages*.parquet"
+
+
+def sync_stream(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Stream landed extracts into the four tables; returns one outcome row per extract.
+
+    ``state`` is the folder holding the stream's progress and table versions; reuse it to
+    resume after a stop.
+    """
+    use_utc(spark)
+    state = state or output_path(spark, "sync_stream")
+    folder, pattern = _landing(data_dir)
+    initial = load_tables(spark, data_dir)
+    engine.run_available(engine.page_stream(spark, folder, pattern),
+                         sync_stream_mod.sync_stream_handler(spark, state, initial), state)
+    return sync_stream_mod.stream_outcomes(spark, state)
+
+
+def stream_change_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Landed sync extracts, failed extracts and records per object and landing hour, kept continuously."""
+    use_utc(spark)
+    state = state or output_path(spark, "stream_change_counts")
+    folder, pattern = _landing(data_dir)
+    engine.run_available(engine.page_stream(spark, folder, pattern), monitors.change_counts_handler(spark, state), state)
+    return monitors.change_counts_result(spark, state)
+
+
+def stream_latest_changes(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """The five most recently modified accounts seen in the landed source records, kept continuously."""
+    use_utc(spark)
+    state = state or output_path(spark, "stream_latest_changes")
+    folder, pattern = _landing(data_dir)
+    engine.run_available(engine.page_stream(spark, folder, pattern), monitors.latest_changes_handler(spark, state), state)
+    return monitors.latest_changes_result(spark, state)
+
+
+def stream_constraint_monitor(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Incoming violations per landing day, table and rule, kept continuously."""
+    use_utc(spark)
+    state = state or output_path(spark, "stream_constraint_monitor")
+    folder, pattern = _landing(data_dir)
+    engine.run_available(engine.page_stream(spark, folder, pattern), monitors.constraint_monitor_handler(spark, state),
+                         state)
+    return monitors.constraint_monitor_result(spark, state)
+
+
+def jdbc_upsert(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """The account batch applied to a relational accounts table in one transaction.
+
+    Without ``url`` the relational table lives in an embedded in-memory database inside this
+    job's JVM (no server, no port); it is first loaded with the stored accounts, one row per
+    id (latest modification, ties to the greatest name).
+    """
+    import uuid
+
+    from pyspark.sql import Window
+
+    from .operators.merge import _insert_columns
+    from .sources import jdbc
+
+    use_utc(spark)
+    url = url or f"jdbc:derby:memory:propsync_{uuid.uuid4().hex};create=true"
+    stored = _table(spark, data_dir, "accounts")
+    w = Window.partitionBy("id").orderBy(F.col("last_modified_date").desc_nulls_last(), F.col("name").desc_nulls_last())
+    one_per_id = stored.where(F.col("id").isNotNull()).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    conn = jdbc.Connection(spark, url)
+    try:
+        conn.execute(jdbc.create_table_sql(ACCOUNTS, "accounts", primary_key=True))
+    finally:
+        conn.close()
+    jdbc.load_rows(spark, one_per_id, ACCOUNTS, url, "accounts")
+    folded = merge.fold_duplicates(account_batch(spark, data_dir), ACCOUNTS)
+    batch = folded.select(*[F.col(c).alias(f"n_{c}") for c in folded.columns if c != "arrivals"]).select(
+        *_insert_columns(ACCOUNTS, "n_"))
+    jdbc.jdbc_upsert(spark, batch, ACCOUNTS, url, "accounts")
+    back = jdbc.read_rows(spark, url, "accounts")
+    return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in UPSERT_SHOWN])

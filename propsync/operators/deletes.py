@@ -123,3 +123,48 @@ def apply_requests(requests: DataFrame, accounts: DataFrame, objekts: DataFrame,
     result = r.select("request_id", "object_type", "record_id", outcome.alias("outcome"),
                       F.when(outcome == "deleted", F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("removed"))
     return result, kept
+
+
+# ---------------------------------------------------------------- SQL statements of the same deletes
+
+DELETE_CASCADE_SQL = """
+WITH ro AS (SELECT DISTINCT record_id AS id FROM delete_requests WHERE object_type = 'Objekt__c'),
+ru AS (SELECT DISTINCT record_id AS id FROM delete_requests WHERE object_type = 'Hausunit__c'),
+rr AS (SELECT DISTINCT record_id AS id FROM delete_requests WHERE object_type = 'Beziehung_zur_Einheit__c'),
+go AS (SELECT DISTINCT id FROM objekts WHERE id IN (SELECT id FROM ro)),
+gu AS (SELECT id, id IN (SELECT id FROM ru) AS req FROM units
+       WHERE id IN (SELECT id FROM ru) OR objekt__c IN (SELECT id FROM go)),
+gr AS (SELECT id, id IN (SELECT id FROM rr) AS req FROM owner_relationships
+       WHERE id IN (SELECT id FROM rr) OR unit__c IN (SELECT id FROM gu) OR parent_objekt__c IN (SELECT id FROM go))
+SELECT 'objekts' AS "table", id, 'requested' AS cause, count(*) AS rows FROM objekts WHERE id IN (SELECT id FROM go) GROUP BY id
+UNION ALL
+SELECT 'units', id, CASE WHEN bool_or(req) THEN 'requested' ELSE 'cascade' END, count(*) FROM gu GROUP BY id
+UNION ALL
+SELECT 'owner_relationships', id, CASE WHEN bool_or(req) THEN 'requested' ELSE 'cascade' END, count(*) FROM gr GROUP BY id
+"""
+
+DELETE_RESTRICT_SQL = """
+WITH ro AS (SELECT DISTINCT record_id AS id FROM delete_requests WHERE object_type = 'Objekt__c'),
+ru AS (SELECT DISTINCT record_id AS id FROM delete_requests WHERE object_type = 'Hausunit__c'),
+rr AS (SELECT DISTINCT record_id AS id FROM delete_requests WHERE object_type = 'Beziehung_zur_Einheit__c'),
+ra AS (SELECT DISTINCT record_id AS id FROM delete_requests WHERE object_type = 'Account'),
+go AS (SELECT DISTINCT id FROM objekts WHERE id IN (SELECT id FROM ro)),
+gu AS (SELECT id FROM units WHERE id IN (SELECT id FROM ru) OR objekt__c IN (SELECT id FROM go)),
+ko AS (SELECT * FROM objekts WHERE id IS NULL OR id NOT IN (SELECT id FROM go)),
+kr AS (SELECT * FROM owner_relationships
+       WHERE NOT coalesce(id IN (SELECT id FROM rr) OR unit__c IN (SELECT id FROM gu)
+                          OR parent_objekt__c IN (SELECT id FROM go), false)),
+refs AS (
+  SELECT 'accounts' AS "table", id, 'parent_id' AS "column", parent_id AS account_id FROM accounts
+  WHERE id IS NULL OR id NOT IN (SELECT id FROM ra)
+  UNION ALL
+  SELECT 'objekts', id, role, value FROM (
+    UNPIVOT (SELECT id, eigentumer__c, eigentumer2__c, hausmeister__c, hausreinigung__c, elektro__c,
+                    heizung_sanitar__c, messdienstleister__c, schlusseldienst__c, versicherungsmakler__c,
+                    wasserschadenbehebung__c, winterdienst__c, management_companyold__c FROM ko)
+    ON COLUMNS(* EXCLUDE (id)) INTO NAME role VALUE value)
+  UNION ALL
+  SELECT 'owner_relationships', id, 'owner__c', owner__c FROM kr
+)
+SELECT DISTINCT "table", id, "column", account_id FROM refs WHERE account_id IN (SELECT id FROM ra)
+"""

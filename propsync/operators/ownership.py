@@ -168,3 +168,99 @@ def building_owner_emails(rels: DataFrame, accounts: DataFrame, as_of: dt.date)
         .groupBy("objekt_id").agg(F.array_sort(F.collect_list("email")).alias("emails"))
     )
     return emails.join(owners, "objekt_id").select("objekt_id", "owners", "emails")
+
+
+# ---------------------------------------------------------------- SQL statements of the same reports
+# The date parameter is written into the SQL as 2024-06-30, the date the jobs default to.
+
+ACTIVE_OWNERSHIP_SQL = """
+SELECT id, start_date__c, end_date__c,
+       coalesce(start_date__c <= DATE '2024-06-30' AND DATE '2024-06-30' <= end_date__c, false) AS active
+FROM owner_relationships
+"""
+
+ACTIVE_OWNERSHIP_OPEN_ENDED_SQL = """
+SELECT id, start_date__c, end_date__c,
+       coalesce(start_date__c <= DATE '2024-06-30'
+                AND (end_date__c IS NULL OR DATE '2024-06-30' <= end_date__c), false) AS active
+FROM owner_relationships
+"""
+
+ACTIVE_OWNERSHIPS_BY_MONTH_SQL = """
+WITH d AS (
+  SELECT CAST(last_day(make_date(2024, m, 1)) AS DATE) AS as_of FROM range(1, 13) t(m)
+)
+SELECT d.as_of,
+       count(r.one) AS active_periods,
+       count(DISTINCT r.owner__c) AS distinct_owners,
+       count(DISTINCT r.unit__c) AS distinct_units
+FROM d LEFT JOIN (SELECT *, 1 AS one FROM owner_relationships) r
+  ON r.start_date__c <= d.as_of AND (r.end_date__c IS NULL OR d.as_of <= r.end_date__c)
+GROUP BY d.as_of ORDER BY d.as_of
+"""
+
+UNIT_OWNER_AS_OF_SQL = """
+WITH act AS (
+  SELECT * FROM owner_relationships
+  WHERE start_date__c <= DATE '2024-06-30' AND (end_date__c IS NULL OR DATE '2024-06-30' <= end_date__c)
+    AND unit__c IS NOT NULL
+), per AS (
+  SELECT unit__c, count(DISTINCT owner__c) AS n,
+         (list(owner__c ORDER BY start_date__c DESC, id DESC))[1] AS owner_id
+  FROM act GROUP BY unit__c
+)
+SELECT u.id AS unit_id, CAST(coalesce(p.n, 0) AS INTEGER) AS active_owners, p.owner_id
+FROM (SELECT DISTINCT id FROM units WHERE id IS NOT NULL) u LEFT JOIN per p ON p.unit__c = u.id
+"""
+
+OWNER_PORTFOLIO_SQL = """
+WITH act AS (
+  SELECT * FROM owner_relationships
+  WHERE start_date__c <= DATE '2024-06-30' AND (end_date__c IS NULL OR DATE '2024-06-30' <= end_date__c)
+    AND owner__c IS NOT NULL
+), areas AS (
+  SELECT id, max(wohnflache__c) AS area FROM units GROUP BY id
+), pairs AS (
+  SELECT DISTINCT owner__c, unit__c FROM act WHERE unit__c IS NOT NULL
+), area AS (
+  SELECT p.owner__c, sum(a.area) AS living_area FROM pairs p JOIN areas a ON a.id = p.unit__c GROUP BY p.owner__c
+)
+SELECT c.owner__c AS owner_id, c.units, c.buildings,
+       CAST(coalesce(area.living_area, 0) AS DECIMAL(25, 2)) AS living_area
+FROM (SELECT owner__c, count(DISTINCT unit__c) AS units, count(DISTINCT parent_objekt__c) AS buildings
+      FROM act GROUP BY owner__c) c
+LEFT JOIN area ON area.owner__c = c.owner__c
+"""
+
+BUILDING_OWNER_EMAILS_SQL = """
+WITH act AS (
+  SELECT DISTINCT parent_objekt__c, owner__c FROM owner_relationships
+  WHERE start_date__c <= DATE '2024-06-30' AND (end_date__c IS NULL OR DATE '2024-06-30' <= end_date__c)
+    AND parent_objekt__c IS NOT NULL
+), addr AS (
+  SELECT DISTINCT id, lower(trim(e, ' ')) AS email FROM (
+    SELECT id, person_email AS e FROM accounts UNION ALL SELECT id, email__c FROM accounts) WHERE e IS NOT NULL
+), em AS (
+  SELECT a.parent_objekt__c, list_sort(list(DISTINCT d.email)) AS emails
+  FROM act a JOIN addr d ON d.id = a.owner__c GROUP BY a.parent_objekt__c
+)
+SELECT em.parent_objekt__c AS objekt_id, (SELECT count(DISTINCT owner__c) FROM act x
+        WHERE x.parent_objekt__c = em.parent_objekt__c) AS owners, em.emails
+FROM em
+"""
+
+OWNERSHIP_OVERLAPS_SQL = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_modified_date DESC, name) AS rn
+                 FROM owner_relationships WHERE id IS NOT NULL) WHERE rn = 1
+    AND unit__c IS NOT NULL AND start_date__c IS NOT NULL AND (end_date__c IS NULL OR end_date__c >= start_date__c)
+)
+SELECT a.unit__c AS unit_id, a.id AS id_a, b.id AS id_b,
+       greatest(a.start_date__c, b.start_date__c) AS overlap_start,
+       CASE WHEN a.end_date__c IS NULL THEN b.end_date__c WHEN b.end_date__c IS NULL THEN a.end_date__c
+            ELSE least(a.end_date__c, b.end_date__c) END AS overlap_end,
+       coalesce(a.owner__c = b.owner__c, false) AS same_owner
+FROM p a JOIN p b ON a.unit__c = b.unit__c AND a.id < b.id
+WHERE greatest(a.start_date__c, b.start_date__c)
+      <= coalesce(least(a.end_date__c, b.end_date__c), a.end_date__c, b.end_date__c, DATE '9999-12-31')
+"""

@@ -149,3 +149,107 @@ def account_roles_resolved(objekts: DataFrame, accounts: DataFrame) -> DataFrame
     return resolved_references(refs, "value", accounts.select("id"))
 
 
+
+
+# ---------------------------------------------------------------- SQL statements of the same reports
+# Each states in plain SQL what the function above returns, over tables named as stored.
+
+TABLE_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM accounts) AS total_accounts,
+       (SELECT count(*) FROM objekts) AS total_objekts,
+       (SELECT count(*) FROM units) AS total_units
+"""
+
+LATEST_ACCOUNT_CHANGES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY last_modified_date DESC NULLS FIRST, id, name) AS INTEGER) AS rank,
+       id, name, person_email, account_type__c, last_modified_date
+FROM accounts
+ORDER BY last_modified_date DESC NULLS FIRST, id, name
+LIMIT 5
+"""
+
+LATEST_OBJEKT_CHANGES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY last_modified_date DESC NULLS FIRST, id, name) AS INTEGER) AS rank,
+       id, name, address_city, property_manager__c, last_modified_date
+FROM objekts
+ORDER BY last_modified_date DESC NULLS FIRST, id, name
+LIMIT 5
+"""
+
+BUILDINGS_WITHOUT_CITY_SQL = """
+SELECT id, name, address_street, address_city FROM objekts WHERE address_city IS NULL
+"""
+
+ACCOUNTS_WITH_PERSONAL_EMAIL_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id, name) AS INTEGER) AS rank, id, name, person_email, phone
+FROM accounts WHERE person_email IS NOT NULL
+ORDER BY id, name
+LIMIT 5
+"""
+
+UNITS_WITH_BUILDING_SQL = """
+SELECT u.id AS unit_id, u.name AS unit_name, u.type_of_unit__c, o.id AS objekt_id,
+       o.name AS building_name, o.address_city
+FROM units u JOIN objekts o ON u.objekt__c = o.id
+"""
+
+BUILDING_OWNERS_SQL = """
+SELECT o.id AS objekt_id, o.name AS building_name, a.id AS account_id, a.name AS owner_name,
+       a.person_email AS owner_email
+FROM objekts o JOIN accounts a ON o.owner_id = a.id
+"""
+
+BUILDING_OWNERS_BY_EIGENTUMER_SQL = """
+SELECT o.id AS objekt_id, o.name AS building_name, a.id AS account_id, a.name AS owner_name,
+       a.person_email AS owner_email
+FROM objekts o JOIN accounts a ON o.eigentumer__c = a.id
+"""
+
+RESOLVE_ROLES_SQL = """
+WITH refs AS (
+  UNPIVOT (SELECT id, eigentumer__c, eigentumer2__c, hausmeister__c, hausreinigung__c, elektro__c,
+                  heizung_sanitar__c, messdienstleister__c, schlusseldienst__c, versicherungsmakler__c,
+                  wasserschadenbehebung__c, winterdienst__c, management_companyold__c FROM objekts)
+  ON COLUMNS(* EXCLUDE (id)) INTO NAME role VALUE account_id
+)
+SELECT r.id AS objekt_id, r.role, a.id AS account_id, a.name AS account_name
+FROM refs r JOIN accounts a ON r.account_id = a.id
+"""
+
+UNIT_OWNERSHIP_SQL = """
+SELECT r.id AS relationship_id, r.owner__c AS owner_id, a.name AS owner_name, r.unit__c AS unit_id,
+       u.name AS unit_name, u.description__c AS unit_description, r.parent_objekt__c AS objekt_id,
+       o.name AS building_name, r.start_date__c, r.end_date__c
+FROM owner_relationships r
+LEFT JOIN accounts a ON r.owner__c = a.id
+LEFT JOIN units u ON r.unit__c = u.id
+LEFT JOIN objekts o ON r.parent_objekt__c = o.id
+"""
+
+BUILDINGS_WITHOUT_UNITS_SQL = """
+SELECT DISTINCT o.id AS objekt_id FROM objekts o
+WHERE o.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM units u WHERE u.objekt__c = o.id)
+"""
+
+OBJEKTS_MISSING_ROLES_SQL = """
+WITH o AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_modified_date DESC, name) AS rn
+                 FROM objekts WHERE id IS NOT NULL) WHERE rn = 1
+), refs AS (
+  UNPIVOT (SELECT id, eigentumer__c, eigentumer2__c, hausmeister__c, hausreinigung__c, elektro__c,
+                  heizung_sanitar__c, messdienstleister__c, schlusseldienst__c, versicherungsmakler__c,
+                  wasserschadenbehebung__c, winterdienst__c, management_companyold__c FROM o)
+  ON COLUMNS(* EXCLUDE (id)) INTO NAME role VALUE value
+), bad AS (
+  SELECT id, list_sort(list(role)) AS unresolved_roles FROM refs
+  WHERE value NOT IN (SELECT id FROM accounts WHERE id IS NOT NULL) GROUP BY id
+)
+SELECT o.id AS objekt_id,
+       CAST((eigentumer__c IS NULL)::INT + (eigentumer2__c IS NULL)::INT + (hausmeister__c IS NULL)::INT
+        + (hausreinigung__c IS NULL)::INT + (elektro__c IS NULL)::INT + (heizung_sanitar__c IS NULL)::INT
+        + (messdienstleister__c IS NULL)::INT + (schlusseldienst__c IS NULL)::INT
+        + (versicherungsmakler__c IS NULL)::INT + (wasserschadenbehebung__c IS NULL)::INT
+        + (winterdienst__c IS NULL)::INT + (management_companyold__c IS NULL)::INT AS INTEGER) AS empty_roles,
+       coalesce(b.unresolved_roles, []::VARCHAR[]) AS unresolved_roles
+FROM o LEFT JOIN bad b ON o.id = b.id
+"""

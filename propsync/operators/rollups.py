@@ -137,3 +137,79 @@ def unit_contract_stats(units: DataFrame, contracts: DataFrame, as_of: dt.date)
         F.coalesce(F.col("count_active_sev_contracts__c"), F.lit(0)).cast("int").alias("count_active_sev_contracts__c"),
         "last_vertrag_start_date__c", "last_vertrage_end_date__c",
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the same roll-ups
+# Year 2024 and date 2024-06-30 are written in, the values the jobs default to.
+
+ROLLUP_UNIT_COUNTS_SQL = """
+SELECT o.objekt_id,
+       CAST(coalesce(count(u.one) FILTER (WHERE u.type_of_unit__c = 'Wohnung'), 0) AS INTEGER) AS apartment_unit__c,
+       CAST(coalesce(count(u.one) FILTER (WHERE u.type_of_unit__c = 'Gewerbe'), 0) AS INTEGER) AS gewerbeeinheiten__c,
+       CAST(coalesce(count(u.one) FILTER (WHERE u.type_of_unit__c = 'Stellplatz'), 0) AS INTEGER) AS stellplatze__c
+FROM (SELECT DISTINCT id AS objekt_id FROM objekts WHERE id IS NOT NULL) o
+LEFT JOIN (SELECT *, 1 AS one FROM units) u ON u.objekt__c = o.objekt_id
+GROUP BY o.objekt_id
+"""
+
+ROLLUP_CONTRACT_COUNTS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customer_contracts)
+SELECT o.objekt_id,
+       CAST(count(c.id) AS INTEGER) AS total_vertrage__c,
+       CAST(count(c.id) FILTER (WHERE c.start_date <= DATE '2024-12-31'
+                                AND (c.end_date IS NULL OR c.end_date >= DATE '2024-01-01')) AS INTEGER)
+         AS in_management_this_year__c,
+       CAST(count(c.id) FILTER (WHERE c.start_date <= DATE '2025-12-31'
+                                AND (c.end_date IS NULL OR c.end_date >= DATE '2025-01-01')) AS INTEGER)
+         AS in_management_next_year__c
+FROM (SELECT DISTINCT id AS objekt_id FROM objekts WHERE id IS NOT NULL) o
+LEFT JOIN c ON c.objekt__c = o.objekt_id
+GROUP BY o.objekt_id
+"""
+
+ROLLUP_CONTRACT_END_SQL = """
+SELECT o.objekt_id,
+       max(c.end_date) FILTER (WHERE c.contract_type = 'SEV') AS vertragsende_letzter_sev_vertrag__c,
+       max(c.end_date) FILTER (WHERE c.contract_type IN ('WEG', 'MV')) AS verwaltervertragsende__c
+FROM (SELECT DISTINCT id AS objekt_id FROM objekts WHERE id IS NOT NULL) o
+LEFT JOIN customer_contracts c ON c.objekt__c = o.objekt_id
+GROUP BY o.objekt_id
+"""
+
+ROLLUP_DRIFT_SQL = """
+WITH o AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_modified_date DESC, name) AS rn
+                 FROM objekts WHERE id IS NOT NULL) WHERE rn = 1
+), r AS (
+  SELECT objekt__c,
+         count(*) FILTER (WHERE type_of_unit__c = 'Wohnung') AS a,
+         count(*) FILTER (WHERE type_of_unit__c = 'Gewerbe') AS g,
+         count(*) FILTER (WHERE type_of_unit__c = 'Stellplatz') AS s
+  FROM units GROUP BY objekt__c
+), j AS (
+  SELECT o.id, o.apartment_unit__c, o.gewerbeeinheiten__c, o.stellplatze__c,
+         CAST(coalesce(r.a, 0) AS INTEGER) AS ra, CAST(coalesce(r.g, 0) AS INTEGER) AS rg,
+         CAST(coalesce(r.s, 0) AS INTEGER) AS rs
+  FROM o LEFT JOIN r ON r.objekt__c = o.id
+)
+SELECT id AS objekt_id, 'apartment_unit__c' AS "column", apartment_unit__c AS stored, ra AS recomputed FROM j
+WHERE apartment_unit__c IS DISTINCT FROM ra
+UNION ALL
+SELECT id, 'gewerbeeinheiten__c', gewerbeeinheiten__c, rg FROM j WHERE gewerbeeinheiten__c IS DISTINCT FROM rg
+UNION ALL
+SELECT id, 'stellplatze__c', stellplatze__c, rs FROM j WHERE stellplatze__c IS DISTINCT FROM rs
+"""
+
+UNIT_CONTRACT_STATS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customer_contracts)
+SELECT u.unit_id,
+       CAST(count(c.id) AS INTEGER) AS count_vertrage__c,
+       CAST(count(c.id) FILTER (WHERE c.contract_type = 'SEV' AND c.start_date <= DATE '2024-06-30'
+                                AND (c.end_date IS NULL OR DATE '2024-06-30' <= c.end_date)) AS INTEGER)
+         AS count_active_sev_contracts__c,
+       max(c.start_date) AS last_vertrag_start_date__c,
+       max(c.end_date) AS last_vertrage_end_date__c
+FROM (SELECT DISTINCT id AS unit_id FROM units WHERE id IS NOT NULL) u
+LEFT JOIN c ON c.unit__c = u.unit_id
+GROUP BY u.unit_id
+"""
