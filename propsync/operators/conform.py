@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.values import parse_instant, typed_value
 from ..spec import TableSpec
@@ -67,8 +68,8 @@ def sync_cutoff(now: Column, hours: Column) -> Column:
 def map_columns(records: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> DataFrame:
     """Rename source fields to table columns, as text; absent or NULL fields give NULL."""
     keep = RECORD_KEYS if keep is None else keep
-    rec = F.col("record")
-    return records.select(*keep, *[rec[c.source].alias(c.name) for c in spec.mapped_columns])
+    src = records.select(*keep, source_struct(F.col("record"), spec).alias("_src"))
+    return src.select(*keep, *[F.col("_src")[c.source].alias(c.name) for c in spec.mapped_columns])
 
 
 def coerce_types(mapped: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> DataFrame:
@@ -77,9 +78,28 @@ def coerce_types(mapped: DataFrame, spec: TableSpec, keep: list[str] | None = No
     return mapped.select(*keep, *[typed_value(F.col(c.name), c).alias(c.name) for c in spec.mapped_columns])
 
 
-def typed_columns(record: Column, spec: TableSpec) -> list[Column]:
-    """Typed table columns straight from a record map, one expression per mapped column."""
-    return [typed_value(record[c.source], c).alias(c.name) for c in spec.mapped_columns]
+def source_schema(spec: TableSpec) -> T.StructType:
+    return T.StructType([T.StructField(f, T.StringType()) for f in spec.source_fields])
+
+
+def source_struct(record: Column, spec: TableSpec) -> Column:
+    """The record's mapped fields as a struct of text, built in one pass over the map.
+
+    A map lookup scans the keys, so reading 80 fields one by one costs 80 scans; one JSON
+    round trip into a struct costs one, and struct fields are then read by position.
+    """
+    return F.from_json(F.to_json(record), source_schema(spec))
+
+
+def presence_struct(record: Column, spec: TableSpec) -> Column:
+    """Which mapped fields the record holds (true) or lacks (NULL), in one pass."""
+    schema = T.StructType([T.StructField(f, T.BooleanType()) for f in spec.source_fields])
+    return F.from_json(F.to_json(F.transform_values(record, lambda k, v: F.lit(True))), schema)
+
+
+def typed_columns(fields: Column, spec: TableSpec) -> list[Column]:
+    """Typed table columns from a struct of source text (see ``source_struct``)."""
+    return [typed_value(fields[c.source], c).alias(c.name) for c in spec.mapped_columns]
 
 
 def default_value(col, now: dt.datetime | None = None) -> Column:

@@ -5,11 +5,11 @@ source query).  A page body is ``{"totalSize", "done", "nextRecordsUrl", "record
 an error array, or NULL.  A sync follows the chain ``done``/``nextRecordsUrl`` from page 0 to
 the terminal page; an export keeps the pages before the first error.
 
-Plan shape: identical copies of a page are removed with one shuffle on
-``(extract_id, page_no)``, the only shuffle that moves page bodies.  The chain is worked out
-on a small per-page summary (status, done, next link, record count) and joined back on the
-same key, so the bodies are never re-partitioned by extract and one huge extract cannot
-land in a single task.
+Plan shape: the chain is worked out on a small per-page summary (status, done, next link),
+which is shuffled by ``(extract_id, page_no)`` and then combined per extract with partial
+aggregation.  Page bodies are shuffled once, by ``(extract_id, page_no)``, to drop landed
+copies of a page, and only the pages a sync or export keeps are decoded into records.  The
+bodies are never partitioned by extract, so one huge extract cannot land in a single task.
 """
 
 from __future__ import annotations
@@ -56,35 +56,61 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["extract_id", "page_no"])
 
 
-def _page_summary(pages: DataFrame) -> DataFrame:
-    """One small row per distinct page: what the chain rule needs, without the body."""
-    body = F.from_json("body", BODY_SCHEMA)
-    is_object = F.json_object_keys("body").isNotNull()
+# What the chain rule needs from a body; a body that is not a JSON object lands in _corrupt.
+_CHAIN_SCHEMA = T.StructType(
+    [
+        T.StructField("done", T.BooleanType()),
+        T.StructField("nextRecordsUrl", T.StringType()),
+        T.StructField("_corrupt", T.StringType()),
+    ]
+)
+
+
+def _page_summary(pages: DataFrame, with_counts: bool) -> DataFrame:
+    """One small row per landed page row: what the chain rule needs, without the body.
+
+    The body is scanned once for ``done`` and the next link; malformed text and JSON that is
+    not an object fall into the corrupt-record column.  Record counts need the full parse
+    and are only taken when asked for.
+    """
+    head = F.from_json("body", _CHAIN_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    is_object = head.isNotNull() & head["_corrupt"].isNull()
     ok = (F.col("status") == 200) & is_object
-    return pages.select(
+    cols = [
         "extract_id",
         "page_no",
         *EXTRACT_COLUMNS,
         ok.alias("ok"),
-        F.coalesce(body["done"], F.lit(True)).alias("done"),
-        (F.coalesce(body["nextRecordsUrl"], F.lit("")) != "").alias("has_next"),
-        F.when(ok, F.coalesce(F.size(body["records"]), F.lit(0))).otherwise(F.lit(0)).alias("n_records"),
-    )
+        F.coalesce(head["done"], F.lit(True)).alias("done"),
+        (F.coalesce(head["nextRecordsUrl"], F.lit("")) != "").alias("has_next"),
+    ]
+    if with_counts:
+        records = F.from_json("body", BODY_SCHEMA)["records"]
+        cols.append(F.when(ok, F.coalesce(F.size(records), F.lit(0))).otherwise(F.lit(0)).alias("n_records"))
+    else:
+        cols.append(F.lit(0).alias("n_records"))
+    return pages.select(*cols)
 
 
-def _chain_parts(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-page summary with chain flags, and the per-extract chain outcome.
+def _chain_parts(pages: DataFrame, with_counts: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Per-page chain facts and the per-extract chain outcome, from raw (not deduplicated) pages.
 
     The terminal page is the first page that is not a 200 JSON object, has ``done`` true or
-    missing, has no next link, or is followed by a missing page number.
+    missing, has no next link, or is followed by a missing page number.  Each page row also
+    announces its predecessor (``page_no - 1``); one aggregation on ``(extract_id, page_no)``
+    then merges landed copies and tells every page whether its successor landed.  Only small
+    summary rows are shuffled, spread evenly by page, so one huge extract is no hot spot.
     """
-    summary = _page_summary(pages)
-    successors = summary.select(
-        "extract_id", (F.col("page_no") - 1).alias("page_no"), F.lit(True).alias("has_successor")
+    summary = _page_summary(pages, with_counts).withColumn("_here", F.lit(True))
+    announced = pages.select(
+        "extract_id", (F.col("page_no") - 1).alias("page_no"), F.lit(True).alias("_successor"))
+    merged = summary.unionByName(announced, allowMissingColumns=True).groupBy("extract_id", "page_no").agg(
+        *[F.max(c).alias(c) for c in (*EXTRACT_COLUMNS, "ok", "done", "has_next", "n_records")],
+        F.max("_here").alias("_here"),
+        F.max("_successor").alias("_successor"),
     )
-    flagged = summary.join(successors, ["extract_id", "page_no"], "left").withColumn(
-        "ends",
-        ~F.col("ok") | F.col("done") | ~F.col("has_next") | F.col("has_successor").isNull(),
+    flagged = merged.where(F.col("_here")).withColumn(
+        "ends", ~F.col("ok") | F.col("done") | ~F.col("has_next") | F.col("_successor").isNull()
     )
     terminal = F.min(F.when(F.col("ends"), F.struct("page_no", "ok", "done")))
     per_extract = flagged.groupBy("extract_id").agg(
@@ -120,7 +146,7 @@ def _kept(page_no: Column, mode: str) -> Column:
 
 def page_chain_status(pages: DataFrame) -> DataFrame:
     """One row per extract: its chain outcome and the pages and records a sync or export keeps."""
-    flagged, per_extract = _chain_parts(distinct_pages(pages))
+    flagged, per_extract = _chain_parts(pages, with_counts=True)
     joined = flagged.join(per_extract, "extract_id")
     sync = _kept(F.col("page_no"), "sync")
     export = _kept(F.col("page_no"), "export")
@@ -137,7 +163,7 @@ def page_chain_status(pages: DataFrame) -> DataFrame:
 
 def extract_status(pages: DataFrame) -> DataFrame:
     """One row per extract with its attributes and chain status; no record counts."""
-    _, per_extract = _chain_parts(distinct_pages(pages))
+    _, per_extract = _chain_parts(pages)
     return per_extract
 
 
@@ -150,10 +176,10 @@ def read_pages(pages: DataFrame, mode: str = "sync", with_extract: bool = False)
     come along.
     """
     unique = distinct_pages(pages)
-    flagged, per_extract = _chain_parts(unique)
+    flagged, per_extract = _chain_parts(pages)
     kept = (
         flagged.join(per_extract, "extract_id")
-        .filter(_kept(F.col("page_no"), mode) & (F.col("n_records") > 0))
+        .filter(_kept(F.col("page_no"), mode))
         .select("extract_id", "page_no")
     )
     extra = ["window_hours", "requested_at", "landed_at"] if with_extract else []
