@@ -273,3 +273,89 @@ def _newer_or_equal(a, b) -> bool:
     if a is None:
         return b is None
     return b is None or a >= b
+
+
+def gate_model(recs: list[dict], spec, tables: dict[str, list[dict]]) -> int:
+    """Number of violations that block a batch: record rules plus references of inserted rows."""
+    count = sum(len(violations(r)) for r in recs)
+    ids = {r["id"] for r in tables[spec.name] if r["id"] is not None}
+    batch = [r for r in recs if r["record"].get("Id") is not None]
+    batch_ids = {table_row(r["record"], spec)["id"] for r in batch}
+    fk_cols = [fk for fk in spec.foreign_keys if spec.column(fk.column).mapped]
+    for row in upsert_model([], batch, spec):
+        if row["id"] in ids:
+            continue
+        for fk in fk_cols:
+            v = row[fk.column]
+            if v is None:
+                continue
+            parents = {r["id"] for r in tables[fk.parent]}
+            if fk.parent == spec.name:
+                parents |= batch_ids
+            if v not in parents:
+                count += 1
+    return count
+
+
+def merge_counts(recs: list[dict], spec, table: list[dict]) -> tuple[int, int]:
+    ids = {r["id"] for r in table if r["id"] is not None}
+    keys = {table_row(r["record"], spec)["id"] for r in recs if r["record"].get("Id") is not None}
+    return len(keys - ids), len(keys & ids)
+
+
+def stream_model(pm, tables: dict[str, list[dict]]):
+    """Apply every sync extract in extract_id order; returns outcomes and final tables."""
+    tables = {k: [dict(r) for r in v] for k, v in tables.items()}
+    out = {}
+    recs_all = records_of(pm, "sync", modes={"full", "incremental"})
+    by_extract: dict[int, list[dict]] = {}
+    for r in recs_all:
+        by_extract.setdefault(r["extract_id"], []).append(r)
+    for e in sorted(pm):
+        x = pm[e]
+        if x["sync_mode"] not in ("full", "incremental"):
+            continue
+        spec = BY_OBJECT[x["object_type"]]
+        if x["status"] == "failed":
+            out[e] = (spec.name, "failed", 0, 0, 0)
+            continue
+        recs = [r for r in by_extract.get(e, []) if live(r["record"])]
+        if not recs:
+            out[e] = (spec.name, "empty", 0, 0, 0)
+            continue
+        bad = gate_model(recs, spec, tables)
+        if bad:
+            out[e] = (spec.name, "rejected", 0, 0, bad)
+            continue
+        ins, upd = merge_counts(recs, spec, tables[spec.name])
+        tables[spec.name] = upsert_model(tables[spec.name], recs, spec)
+        out[e] = (spec.name, "merged", ins, upd, 0)
+    return out, tables
+
+
+def run_tables_model(batches: dict, tables: dict[str, list[dict]]):
+    """Parent-first per-table sync with stop at the first failing table."""
+    tables = {k: [dict(r) for r in v] for k, v in tables.items()}
+    out = {}
+    stopped = False
+    for spec in SPECS:
+        recs, failed = batches.get(spec.name, (None, False))
+        if stopped:
+            out[spec.name] = ("not_run", 0, 0, 0, 0, len(tables[spec.name]))
+            continue
+        if failed:
+            out[spec.name] = ("failed", 0, 0, 0, 0, len(tables[spec.name]))
+            stopped = True
+            continue
+        if not recs:
+            out[spec.name] = ("no_records", 0, 0, 0, 0, len(tables[spec.name]))
+            continue
+        bad = gate_model(recs, spec, tables)
+        if bad:
+            out[spec.name] = ("failed", len(recs), 0, 0, bad, len(tables[spec.name]))
+            stopped = True
+            continue
+        ins, upd = merge_counts(recs, spec, tables[spec.name])
+        tables[spec.name] = upsert_model(tables[spec.name], recs, spec)
+        out[spec.name] = ("committed", len(recs), ins, upd, 0, len(tables[spec.name]))
+    return out, tables
