@@ -468,8 +468,7 @@ def gate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest full extract of each object into its table, parents first."""
-    pages = _pages(spark, data_dir)
-    results, _ = sync.full_sync(spark, pg.sync_records(pages), pg.extract_status(pages), load_tables(spark, data_dir))
+    results, _ = sync.full_sync(spark, _pages(spark, data_dir), load_tables(spark, data_dir))
     return results
 
 
@@ -511,14 +510,18 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sets are written under the checkpoint folder: quarantined records with their
     original text and rules, clean records unchanged.
     """
+    from pyspark import StorageLevel
+
     tables = load_tables(spark, data_dir)
-    recs = conform.drop_deleted(_sync_records(spark, data_dir))
-    bad = profile.quarantine(recs, tables)
+    recs = conform.drop_deleted(_sync_records(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     root = output_path(spark, "quarantine")
     keys = ["extract_id", "page_no", "pos"]
-    recs.join(bad, keys).write.parquet(f"{root}/quarantined")
-    recs.join(bad, keys, "left_anti").write.parquet(f"{root}/clean")
-    return spark.read.parquet(f"{root}/quarantined").select(*keys, "table", "id", "rules")
+    profile.quarantine(recs, tables).write.parquet(f"{root}/rules")
+    rules = spark.read.parquet(f"{root}/rules")
+    recs.join(rules, keys).write.parquet(f"{root}/quarantined")
+    recs.join(rules.select(*keys), keys, "left_anti").write.parquet(f"{root}/clean")
+    recs.unpersist()
+    return rules.select(*keys, "table", "id", "rules")
 
 
 # ---------------------------------------------------------------- deletes

@@ -148,6 +148,8 @@ def page_chain_status(pages: DataFrame) -> DataFrame:
     """One row per extract: its chain outcome and the pages and records a sync or export keeps."""
     flagged, per_extract = _chain_parts(pages, with_counts=True)
     joined = flagged.join(per_extract, "extract_id")
+    # per-page rows and the per-extract outcome come from one aggregation; keep it once
+    joined = joined.persist()
     sync = _kept(F.col("page_no"), "sync")
     export = _kept(F.col("page_no"), "export")
     return joined.groupBy("extract_id").agg(
@@ -176,9 +178,12 @@ def read_pages(pages: DataFrame, mode: str = "sync", with_extract: bool = False)
     come along.
     """
     unique = distinct_pages(pages)
-    flagged, per_extract = _chain_parts(pages)
+    _, per_extract = _chain_parts(pages)
+    # which pages a mode keeps depends only on per-extract values, so cheap page keys
+    # (no body) are matched with the per-extract outcome
+    keys = pages.select("extract_id", "page_no").distinct()
     kept = (
-        flagged.join(per_extract, "extract_id")
+        keys.join(per_extract, "extract_id")
         .filter(_kept(F.col("page_no"), mode))
         .select("extract_id", "page_no")
     )
