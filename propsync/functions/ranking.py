@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, materialize
 
 
 def ranked(df: DataFrame, order: list[Column], n: int | None) -> DataFrame:
@@ -26,12 +26,12 @@ def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
 
     The sorted data is cut into ranges; a per-range count (one small row per range) gives
     each range's starting rank, and a per-range row number finishes the job.  The range
-    cut is materialised once with ``checkpoint`` so counts and rows agree.
+    cut is written once to the shared folder so counts and rows agree.
     """
     checkpoint_root(df.sparkSession)
     cols = df.columns
     parts = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    parts = parts.withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = materialize(parts.withColumn("_part", F.spark_partition_id()), "global_rank")
     counts = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

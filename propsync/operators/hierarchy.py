@@ -3,7 +3,7 @@
 Parent links are followed by pointer doubling: every round, each unfinished account jumps
 to its current ancestor's ancestor, so a chain of length d is resolved in about log2(d)
 rounds of one join each, with no driver-side walk and no recursion per row.  Each round is
-cut from its lineage with ``checkpoint`` in the shared checkpoint folder.
+written to the shared checkpoint folder and read back, which cuts its lineage.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, materialize
 from .reports import latest_per_id
 
 HIERARCHY_SCHEMA = "id string, root_id string, depth int, broken boolean, in_cycle boolean"
@@ -33,7 +33,7 @@ def account_hierarchy(accounts: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("parent_id").isNull() | F.col("_known").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
         F.when(F.col("parent_id").isNull() | F.col("_known").isNull(), F.col("id")).alias("root"),
         (F.col("parent_id").isNotNull() & F.col("_known").isNull()).alias("broken"),
-    ).checkpoint()
+    ).transform(lambda df: materialize(df, "hierarchy"))
     open_before = start.where(F.col("root").isNull()).count()
     state = start
     for _ in range(max_rounds):
@@ -50,7 +50,7 @@ def account_hierarchy(accounts: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("a_root").alias("root"),
             F.coalesce(F.col("a_broken"), F.lit(False)).alias("broken"),
         )
-        state = done.unionByName(stepped).checkpoint()
+        state = materialize(done.unionByName(stepped), "hierarchy")
         open_after = state.where(F.col("root").isNull()).count()
         if open_after == open_before:
             break

@@ -38,3 +38,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone: stored timestamps hold UTC wall-clock times."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df, label: str):
+    """Write ``df`` once to a new folder under the shared folder and scan it back.
+
+    Cuts the lineage like a checkpoint, but the plan runs once (an eager checkpoint of an
+    uncached Dataset runs it twice: once to count, once to save), and a lost executor only
+    costs re-reading files.
+    """
+    spark = df.sparkSession
+    path = output_path(spark, "stages", label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
