@@ -234,7 +234,9 @@ def export_json(records: DataFrame, path: str) -> None:
         rec["LastName"].alias("LastName"),
         F.when(rec["IsPersonAccount"] == "true", True).when(rec["IsPersonAccount"] == "false", False).alias("IsPersonAccount"),
     )
-    (out.repartition("extract_id").write.partitionBy("extract_id")
+    # no repartition by extract: each task writes its own part files into the extract folders,
+    # so one very large export never lands in a single task
+    (out.write.partitionBy("extract_id")
      .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
 
 
