@@ -31,7 +31,7 @@ from .operators.batches import incremental_records, latest_now, typed_records
 from .plans import sync
 from .streaming import engine, monitors
 from .streaming import sync_stream as sync_stream_mod
-from .session import output_path, use_utc
+from .session import materialize, output_path, use_utc
 from .sources import pages as pg
 from .sources.tables import (
     empty_table,
@@ -208,7 +208,7 @@ UPSERT_SHOWN = [
 
 def _merge_accounts(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
     target = _table(spark, data_dir, "accounts")
-    folded = merge.fold_duplicates(account_batch(spark, data_dir), ACCOUNTS, policy)
+    folded = materialize(merge.fold_duplicates(account_batch(spark, data_dir), ACCOUNTS, policy), "folded_accounts")
     return write_version(spark, merge.upsert(target, folded, ACCOUNTS, policy), ACCOUNTS, f"upsert_{policy}")
 
 
@@ -459,7 +459,7 @@ def gate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = conform.drop_deleted(incremental_records(_sync_records(spark, data_dir)))
     recs = recs.where(F.col("object_type") == ACCOUNTS.object_type)
     tables = {"accounts": _table(spark, data_dir, "accounts")}
-    violations = sync.gate_violations(recs, ACCOUNTS, tables)
+    violations = materialize(sync.gate_violations(recs, ACCOUNTS, tables), "gate_violations")
     if violations.isEmpty():
         folded = merge.fold_duplicates(typed_records(recs, ACCOUNTS), ACCOUNTS)
         write_version(spark, merge.upsert(tables["accounts"], folded, ACCOUNTS), ACCOUNTS, "gate_batch")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import ACCOUNTS, OBJEKTS, OWNER_RELATIONSHIPS, ROLE_COLUMNS, UNITS
 from ..functions.joins import resolved_references
+from ..session import materialize
 
 REMOVED_SCHEMA = "table string, id string, cause string, rows bigint"
 
@@ -47,9 +48,10 @@ def cascade(requests: DataFrame, objekts: DataFrame, units: DataFrame, rels: Dat
     req_r = requested_ids(requests, OWNER_RELATIONSHIPS.object_type)
 
     o = _flagged(objekts, req_o, [])
-    gone_o = o.where("_req").select("id").distinct()
+    # the removed key sets feed several joins; each is written once and read back
+    gone_o = materialize(o.where("_req").select("id").distinct(), "removed_objekts")
     u = _flagged(units, req_u, [("objekt__c", gone_o)])
-    gone_u = u.where("_req OR _cas").select("id").distinct()
+    gone_u = materialize(u.where("_req OR _cas").select("id").distinct(), "removed_units")
     r = _flagged(rels, req_r, [("unit__c", gone_u), ("parent_objekt__c", gone_o)])
 
     removed = None
@@ -94,7 +96,7 @@ def apply_requests(requests: DataFrame, accounts: DataFrame, objekts: DataFrame,
     reqs = requests.dropDuplicates(["request_id"])
     removed, kept = cascade(reqs, objekts, units, rels)
     blockers = restrict(reqs, accounts, kept["objekts"], kept["owner_relationships"])
-    blocked = blockers.select(F.col("account_id").alias("id")).distinct()
+    blocked = materialize(blockers.select(F.col("account_id").alias("id")).distinct(), "blocked_accounts")
     req_a = requested_ids(reqs, ACCOUNTS.object_type)
     deletable = req_a.join(blocked, "id", "left_anti")
     acc_flags = accounts.join(deletable.select("id", F.lit(True).alias("_del")), "id", "left")
