@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.joins import resolved_references
 
@@ -71,45 +72,58 @@ def distinct_periods(rels: DataFrame) -> DataFrame:
     return latest_per_id(rels)
 
 
-def ownership_overlaps(rels: DataFrame, bucket_days: int = 366) -> DataFrame:
+def ownership_overlaps(rels: DataFrame) -> DataFrame:
     """Pairs of periods of the same unit whose inclusive date ranges share a day.
 
-    A range join: each period is listed under every time bucket it touches, periods meet
-    only inside a shared ``(unit, bucket)``, and a pair is reported from the bucket that
-    holds its overlap start, so it appears once.  A unit with a long history is split into
-    buckets instead of pairing all its periods.  Open ends run to the latest date seen.
+    Every overlapping pair has one period that starts first (ties broken by id) and a
+    partner that starts on or before the first one's end.  So each period looks up, by
+    rank, the start days of its unit that fall inside its own range and joins only the
+    periods starting on those days: every joined row is a reported pair, and a unit with
+    a long history costs its output, not the square of its periods.
+
+    The ranks are window functions over one row per (unit, start day) and (unit, end
+    day), so a unit with very many periods still sorts at most one row per calendar day.
+    Open ends run to the end of time.
     """
+    far = F.lit(dt.date(9999, 12, 31))
     p = distinct_periods(rels).where(
         F.col("unit__c").isNotNull() & F.col("start_date__c").isNotNull()
         & (F.col("end_date__c").isNull() | (F.col("end_date__c") >= F.col("start_date__c")))
-    ).select("id", "unit__c", "owner__c", "start_date__c", "end_date__c")
-    horizon = p.agg(F.greatest(F.max("start_date__c"), F.max("end_date__c")).alias("h")).first()["h"]
-    if horizon is None:
-        horizon = dt.date(1970, 1, 1)
-    epoch = F.lit(dt.date(1970, 1, 1))
-
-    def bucket(c: Column) -> Column:
-        return F.floor(F.datediff(c, epoch) / bucket_days).cast("bigint")
-
-    last = F.coalesce(F.col("end_date__c"), F.lit(horizon))
-    listed = p.withColumn("bucket", F.explode(F.sequence(bucket(F.col("start_date__c")), bucket(last))))
-    a = listed.select(*[F.col(c).alias(f"a_{c}") for c in listed.columns])
-    b = listed.select(*[F.col(c).alias(f"b_{c}") for c in listed.columns])
-    ov_start = F.greatest(F.col("a_start_date__c"), F.col("b_start_date__c"))
-    a_end, b_end = F.col("a_end_date__c"), F.col("b_end_date__c")
-    ov_end = F.when(a_end.isNull(), b_end).when(b_end.isNull(), a_end).otherwise(F.least(a_end, b_end))
-    pairs = a.join(
-        b,
-        (F.col("a_unit__c") == F.col("b_unit__c")) & (F.col("a_bucket") == F.col("b_bucket"))
-        & (F.col("a_id") < F.col("b_id")),
-    ).where((ov_end.isNull() | (ov_start <= ov_end)) & (bucket(ov_start) == F.col("a_bucket")))
+    ).select("id", "unit__c", "owner__c", "start_date__c", "end_date__c",
+             F.coalesce(F.col("end_date__c"), far).alias("_until"))
+
+    # rank of each start day within its unit
+    by_day = Window.partitionBy("unit__c").orderBy("day")
+    days = (p.select("unit__c", F.col("start_date__c").alias("day")).distinct()
+            .select("unit__c", "day", F.row_number().over(by_day).alias("rank")))
+
+    # for each end day, the rank of the last start day on or before it (start days sort
+    # before end days on the same date, so a partner starting on the end day counts)
+    points = days.select("unit__c", "day", "rank", F.lit(0).alias("kind")).unionByName(
+        p.select("unit__c", F.col("_until").alias("day")).distinct()
+        .select("unit__c", "day", F.lit(None).cast("int").alias("rank"), F.lit(1).alias("kind")))
+    upto = Window.partitionBy("unit__c").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    reach = (points.select("unit__c", "day", "kind", F.last("rank", ignorenulls=True).over(upto).alias("last_rank"))
+             .where(F.col("kind") == 1).select("unit__c", F.col("day").alias("_until"), "last_rank"))
+
+    ranked = p.join(days.withColumnRenamed("day", "start_date__c"), ["unit__c", "start_date__c"])
+    first = ranked.join(reach, ["unit__c", "_until"]).select(
+        F.col("unit__c"), F.col("id").alias("a_id"), F.col("owner__c").alias("a_owner"),
+        F.col("start_date__c").alias("a_start"), F.col("end_date__c").alias("a_end"),
+        F.explode(F.sequence(F.col("rank"), F.col("last_rank"))).alias("rank"),
+    )
+    partner = ranked.select("unit__c", "rank", F.col("id").alias("b_id"), F.col("owner__c").alias("b_owner"),
+                            F.col("start_date__c").alias("b_start"), F.col("end_date__c").alias("b_end"))
+    pairs = first.join(partner, ["unit__c", "rank"]).where(
+        (F.col("b_start") > F.col("a_start")) | (F.col("b_id") > F.col("a_id")))
+    a_end, b_end = F.col("a_end"), F.col("b_end")
     return pairs.select(
-        F.col("a_unit__c").alias("unit_id"),
-        F.col("a_id").alias("id_a"),
-        F.col("b_id").alias("id_b"),
-        ov_start.alias("overlap_start"),
-        ov_end.alias("overlap_end"),
-        F.coalesce(F.col("a_owner__c") == F.col("b_owner__c"), F.lit(False)).alias("same_owner"),
+        F.col("unit__c").alias("unit_id"),
+        F.least("a_id", "b_id").alias("id_a"),
+        F.greatest("a_id", "b_id").alias("id_b"),
+        F.col("b_start").alias("overlap_start"),
+        F.when(a_end.isNull(), b_end).when(b_end.isNull(), a_end).otherwise(F.least(a_end, b_end)).alias("overlap_end"),
+        F.coalesce(F.col("a_owner") == F.col("b_owner"), F.lit(False)).alias("same_owner"),
     )
 
 

@@ -208,3 +208,32 @@ def test_upsert_keeps_repeated_target_rows(spark):
     folded = merge.fold_duplicates(typed_records(records_df(spark, ACCOUNTS, recs), ACCOUNTS), ACCOUNTS)
     names = sorted(r.name for r in merge.upsert(target, folded, ACCOUNTS).collect())
     assert names == ["c", "z", "z"]
+
+
+def test_overlaps_match_all_pairs_check(spark):
+    """Made-up periods with shared start days, open ends, one-day periods and reversed ranges."""
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(150):
+        start = None if i % 37 == 0 else dt.date(2020, 1, 1) + dt.timedelta(days=rnd.randrange(0, 900, 30))
+        end = None if i % 5 == 0 else (start or dt.date(2021, 1, 1)) + dt.timedelta(days=rnd.randrange(-40, 400))
+        rows.append(dict(id=f"R{i:03d}", unit__c=None if i % 41 == 0 else f"U{i % 4}", owner__c=f"A{i % 3}",
+                         start_date__c=start, end_date__c=end))
+    got = sorted(tuple(r) for r in ownership.ownership_overlaps(table(spark, OWNER_RELATIONSHIPS, rows)).collect())
+
+    want = []
+    ok = [r for r in rows if r["unit__c"] and r["start_date__c"]
+          and (r["end_date__c"] is None or r["end_date__c"] >= r["start_date__c"])]
+    for a in ok:
+        for b in ok:
+            if a["unit__c"] != b["unit__c"] or a["id"] >= b["id"]:
+                continue
+            lo = max(a["start_date__c"], b["start_date__c"])
+            ends = [e for e in (a["end_date__c"], b["end_date__c"]) if e is not None]
+            hi = min(ends) if ends else None
+            if hi is None or lo <= hi:
+                want.append((a["unit__c"], a["id"], b["id"], lo, hi, a["owner__c"] == b["owner__c"]))
+    assert got == sorted(want)
+    assert len(want) > 100
