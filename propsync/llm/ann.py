@@ -74,8 +74,8 @@ def _search(queries: DataFrame, points: DataFrame, rotation: tuple[np.ndarray, n
     asked, stored = blocks(queries), blocks(points)
     every_query = F.explode(F.sequence(F.lit(0), F.lit(stored - 1))).alias("p")
     every_point = F.explode(F.sequence(F.lit(0), F.lit(asked - 1))).alias("q")
-    left = queries.select("id", "embedding", F.pmod(F.xxhash64("id", "embedding"), F.lit(asked)).alias("q"), every_query)
-    right = points.select("id", "embedding", F.pmod(F.xxhash64("id", "embedding"), F.lit(stored)).alias("p"), every_point)
+    left = queries.select("id", "embedding", F.pmod(F.xxhash64("id", "embedding"), F.lit(asked)).cast("int").alias("q"), every_query)
+    right = points.select("id", "embedding", F.pmod(F.xxhash64("id", "embedding"), F.lit(stored)).cast("int").alias("p"), every_point)
 
     def search(own: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
         out = []

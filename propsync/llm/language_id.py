@@ -65,7 +65,7 @@ def compressed_sizes(text: bytes, dictionaries: tuple[tuple[str, bytes], ...], b
     return [sum(len(c.compress(block)) for block in blocks) for c in _compressors(dictionaries)]
 
 
-def identify(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0.005, block_bytes: int = 4096) -> Column:
+def identify(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0.002, block_bytes: int = 4096) -> Column:
     """Struct of ``lang``, ``score`` and ``accepted`` for a text column.
 
     ``score`` (0 to 1) is the share of bytes that the best dictionary saves against the
