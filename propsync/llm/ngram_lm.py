@@ -166,7 +166,7 @@ def learn_weights(profile: list[tuple[int, float, float, int]], uniform: float,
     return weights
 
 
-def score_texts(documents: DataFrame, learn: Column, block_chars: int = 16_000_000) -> DataFrame:
+def score_texts(documents: DataFrame, learn: Column, block_chars: int = 8_000_000) -> DataFrame:
     """Replace ``text`` by its scores under a model of the texts where ``learn`` is true.
 
     Adds ``n_tokens`` and ``n_known`` (tokens, and those seen in training), ``train_tokens``,
