@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast by an explicit hint.
-BROADCAST_ROW_LIMIT = 2_000_000
+from ..session import materialize
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above the limit the planner shuffles instead."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", parts: int = 1000) -> DataFrame:
+    """Join ``rows`` to the rows of ``table`` that their ``key`` names, whatever share one key holds.
+
+    At most ``parts`` keys can each hold more than one ``parts``-th of all rows.  Their few rows
+    of ``table``, where ``key`` is a primary key, are sent to the rows in place; all other keys
+    meet by an ordinary join.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = [r[key] for r in counts.where(F.col("count") > total / parts).collect()]
+    if not frequent:
+        return rows.join(table, key, how)
+    is_frequent = F.coalesce(F.col(key).isin(frequent), F.lit(False))
+    return rows.where(~is_frequent).join(table.where(~is_frequent), key, how).unionByName(
+        rows.where(is_frequent).join(F.broadcast(table.where(is_frequent)), key, how))
 
 
 def unresolved_references(refs: DataFrame, value: str, parent_ids: DataFrame) -> DataFrame:
@@ -23,9 +32,19 @@ def unresolved_references(refs: DataFrame, value: str, parent_ids: DataFrame) ->
     value before the shuffle), and only the unresolved values are joined back, so a value
     referenced by a large share of the rows never meets the parent table in a single task.
     """
-    values = refs.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    missing = values.join(parent_ids.select(F.col("id").alias("_v")), "_v", "left_anti")
-    return refs.join(missing, refs[value] == missing["_v"], "left_semi")
+    parents = parent_ids.select(F.lit("").alias("parent"), "id")
+    return unresolved_by_parent(refs.withColumn("parent", F.lit("")), value, parents).drop("parent")
+
+
+def unresolved_by_parent(refs: DataFrame, value: str, parents: DataFrame) -> DataFrame:
+    """Rows of ``refs`` whose ``(parent, value)`` is no ``(parent, id)`` of ``parents``: one pass for all parent tables.
+
+    The unresolved values are stored before they are joined back, so nothing is computed twice.
+    """
+    values = refs.select("parent", F.col(value).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    missing = materialize(values.join(parents.select("parent", F.col("id").alias("_v")), ["parent", "_v"], "left_anti"), "unresolved")
+    missing = missing.withColumnRenamed("parent", "_parent")
+    return refs.join(missing, (refs["parent"] == missing["_parent"]) & (refs[value] == missing["_v"]), "left_semi")
 
 
 def resolved_references(refs: DataFrame, value: str, parent_ids: DataFrame) -> DataFrame:

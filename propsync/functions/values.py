@@ -97,8 +97,3 @@ def domain_rule(text: Column, col: ColumnSpec) -> Column:
             .when(present & typed_value(text, col).isNull(), F.lit("overflow"))
         )
     return F.when(present & typed_value(text, col).isNull(), F.lit("unparseable"))
-
-
-def canonical_text(value: Column) -> Column:
-    """Typed value back to comparable text: dates ISO, timestamps with a 'T', NULL stays NULL."""
-    return value.cast("string")

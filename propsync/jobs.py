@@ -9,6 +9,7 @@ the session's checkpoint folder and never touch their inputs.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,9 @@ from .sources.tables import (
     write_table,
     write_version,
 )
+from .sources.versions import current_tables, record_tables
+
+log = logging.getLogger(__name__)
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,18 +470,28 @@ def gate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations
 
 
-def full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the latest full extract of each object into its table, parents first."""
-    results, _ = sync.full_sync(spark, _pages(spark, data_dir), load_tables(spark, data_dir))
+def full_sync(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Load the latest full extract of each object into its table, parents first.
+
+    With ``state``, a folder of the caller's, the committed tables are recorded there and the
+    next sync with the same folder continues from them; without it every run starts from the
+    stored tables.
+    """
+    pages = _pages(spark, data_dir)
+    results, tables = sync.full_sync(spark, pages, current_tables(spark, data_dir, state))
+    record_tables(spark, tables, state)
     return results
 
 
-def incremental_sync(spark: SparkSession, data_dir: str, hours: int = 24, now: dt.datetime | None = None) -> DataFrame:
-    """Apply the changes of the last ``hours`` to all four tables with one cutoff."""
+def incremental_sync(spark: SparkSession, data_dir: str, hours: int = 24, now: dt.datetime | None = None,
+                     state: str | None = None) -> DataFrame:
+    """Apply the changes of the last ``hours`` to all four tables with one cutoff; ``state`` as in ``full_sync``."""
     pages = _pages(spark, data_dir)
     now = now or latest_now(pages)
-    results, _ = sync.incremental_sync(spark, pg.sync_records(pages, with_extract=True),
-                                       load_tables(spark, data_dir), now, hours)
+    known = pages.where(F.col("requested_at") <= F.lit(now).cast("timestamp_ntz"))
+    results, tables = sync.incremental_sync(spark, pg.sync_records(known, with_extract=True),
+                                            current_tables(spark, data_dir, state), now, hours)
+    record_tables(spark, tables, state)
     return results
 
 
@@ -510,17 +524,12 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sets are written under the checkpoint folder: quarantined records with their
     original text and rules, clean records unchanged.
     """
-    from pyspark import StorageLevel
-
-    tables = load_tables(spark, data_dir)
-    recs = conform.drop_deleted(_sync_records(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    recs = conform.drop_deleted(_sync_records(spark, data_dir))
     root = output_path(spark, "quarantine")
     keys = ["extract_id", "page_no", "pos"]
-    profile.quarantine(recs, tables).write.parquet(f"{root}/rules")
-    rules = spark.read.parquet(f"{root}/rules")
-    recs.join(rules, keys).write.parquet(f"{root}/quarantined")
-    recs.join(rules.select(*keys), keys, "left_anti").write.parquet(f"{root}/clean")
-    recs.unpersist()
+    rules = materialize(profile.quarantine(recs, load_tables(spark, data_dir)), "quarantine_rules")
+    tagged = recs.join(rules, keys, "left").withColumn("quarantined", F.col("rules").isNotNull())
+    tagged.write.partitionBy("quarantined").parquet(root)
     return rules.select(*keys, "table", "id", "rules")
 
 
@@ -592,10 +601,10 @@ def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five account fields of every export extract, written as UTF-8 JSON lines per extract."""
-    recs = pg.read_pages(_pages(spark, data_dir).where(F.col("sync_mode") == "export"), "export")
+    rows = pg.export_rows(pg.read_pages(_pages(spark, data_dir).where(F.col("sync_mode") == "export"), "export"))
     path = output_path(spark, "export_accounts")
-    pg.export_json(recs, path)
-    return pg.export_rows(spark.read.schema(pg.EXPORT_FILE_SCHEMA).json(path))
+    log.info("exported %d records to %s", pg.export_json(rows, path), path)
+    return rows.withColumn("attributes_type", F.get_json_object("attributes", "$.type")).drop("attributes")
 
 
 # ---------------------------------------------------------------- hierarchy and formulas
@@ -615,9 +624,9 @@ def recompute_formula_fields(spark: SparkSession, data_dir: str, as_of: dt.date
 # ---------------------------------------------------------------- streams
 
 
-def _landing(data_dir: str) -> tuple[str, str]:
-    """The folder landed pages arrive in and the file pattern of page files."""
-    return data_dir.rstrip("/"), "api_pages*.parquet"
+def _landing(data_dir: str) -> str:
+    """Landed page files: single files or folders of part files."""
+    return f"{data_dir.rstrip('/')}/api_pages*.parquet"
 
 
 def sync_stream(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
@@ -628,39 +637,36 @@ def sync_stream(spark: SparkSession, data_dir: str, state: str | None = None) ->
     """
     use_utc(spark)
     state = state or output_path(spark, "sync_stream")
-    folder, pattern = _landing(data_dir)
-    initial = load_tables(spark, data_dir)
-    engine.run_available(engine.page_stream(spark, folder, pattern),
-                         sync_stream_mod.sync_stream_handler(spark, state, initial), state)
+    handler = sync_stream_mod.sync_stream_handler(spark, state, load_tables(spark, data_dir), _landing(data_dir))
+    engine.run_available(engine.page_stream(spark, _landing(data_dir)), handler, state)
     return sync_stream_mod.stream_outcomes(spark, state)
 
 
+def _monitor(spark: SparkSession, data_dir: str, state: str | None, name: str, judge, schema) -> DataFrame:
+    """Bring a monitor's facts about each extract up to date with the landed pages."""
+    use_utc(spark)
+    state = state or output_path(spark, name)
+    engine.run_available(engine.page_stream(spark, _landing(data_dir)),
+                         engine.extract_handler(spark, state, _landing(data_dir), name, judge), state)
+    return engine.latest_findings(spark, state, name, schema)
+
+
 def stream_change_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Landed sync extracts, failed extracts and records per object and landing hour, kept continuously."""
-    use_utc(spark)
-    state = state or output_path(spark, "stream_change_counts")
-    folder, pattern = _landing(data_dir)
-    engine.run_available(engine.page_stream(spark, folder, pattern), monitors.change_counts_handler(spark, state), state)
-    return monitors.change_counts_result(spark, state)
+    return monitors.change_counts(
+        _monitor(spark, data_dir, state, "change_counts", monitors.extract_facts, monitors.EXTRACT_FACTS))
 
 
 def stream_latest_changes(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The five most recently modified accounts seen in the landed source records, kept continuously."""
-    use_utc(spark)
-    state = state or output_path(spark, "stream_latest_changes")
-    folder, pattern = _landing(data_dir)
-    engine.run_available(engine.page_stream(spark, folder, pattern), monitors.latest_changes_handler(spark, state), state)
-    return monitors.latest_changes_result(spark, state)
+    return monitors.latest_changes(
+        _monitor(spark, data_dir, state, "latest_changes", monitors.extract_latest, monitors.LATEST))
 
 
 def stream_constraint_monitor(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Incoming violations per landing day, table and rule, kept continuously."""
-    use_utc(spark)
-    state = state or output_path(spark, "stream_constraint_monitor")
-    folder, pattern = _landing(data_dir)
-    engine.run_available(engine.page_stream(spark, folder, pattern), monitors.constraint_monitor_handler(spark, state),
-                         state)
-    return monitors.constraint_monitor_result(spark, state)
+    return monitors.violation_counts(
+        _monitor(spark, data_dir, state, "violations", monitors.extract_violations, monitors.VIOLATION_COUNTS))
 
 
 def jdbc_upsert(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:

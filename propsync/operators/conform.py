@@ -91,12 +91,6 @@ def source_struct(record: Column, spec: TableSpec) -> Column:
     return F.from_json(F.to_json(record), source_schema(spec))
 
 
-def presence_struct(record: Column, spec: TableSpec) -> Column:
-    """Which mapped fields the record holds (true) or lacks (NULL), in one pass."""
-    schema = T.StructType([T.StructField(f, T.BooleanType()) for f in spec.source_fields])
-    return F.from_json(F.to_json(F.transform_values(record, lambda k, v: F.lit(True))), schema)
-
-
 def typed_columns(fields: Column, spec: TableSpec) -> list[Column]:
     """Typed table columns from a struct of source text (see ``source_struct``)."""
     return [typed_value(fields[c.source], c).alias(c.name) for c in spec.mapped_columns]

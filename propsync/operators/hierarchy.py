@@ -17,7 +17,7 @@ from .reports import latest_per_id
 HIERARCHY_SCHEMA = "id string, root_id string, depth int, broken boolean, in_cycle boolean"
 
 
-def account_hierarchy(accounts: DataFrame, max_rounds: int = 64) -> DataFrame:
+def account_hierarchy(accounts: DataFrame) -> DataFrame:
     """Per account: ``root_id``, ``depth``, ``broken`` (chain ends at an unknown parent) and
     ``in_cycle`` (chain runs into a loop; root and depth are then NULL).
     """
@@ -36,9 +36,7 @@ def account_hierarchy(accounts: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).transform(lambda df: materialize(df, "hierarchy"))
     open_before = start.where(F.col("root").isNull()).count()
     state = start
-    for _ in range(max_rounds):
-        if open_before == 0:
-            break
+    while open_before:
         look = state.select(F.col("id").alias("anc"), F.col("anc").alias("a_anc"), F.col("dist").alias("a_dist"),
                             F.col("root").alias("a_root"), F.col("broken").alias("a_broken"))
         done = state.where(F.col("root").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.joins import resolved_references
+from ..functions.joins import lookup
 
 
 def is_active(as_of: Column, open_ended: bool = True) -> Column:
@@ -176,8 +176,7 @@ def building_owner_emails(rels: DataFrame, accounts: DataFrame, as_of: dt.date)
         .distinct()
     )
     emails = (
-        resolved_references(pairs.where(F.col("owner_id").isNotNull()), "owner_id", addr.select(F.col("owner_id").alias("id")))
-        .join(addr, "owner_id")
+        lookup(pairs.where(F.col("owner_id").isNotNull()), addr, "owner_id")
         .select("objekt_id", "email").distinct()
         .groupBy("objekt_id").agg(F.array_sort(F.collect_list("email")).alias("emails"))
     )

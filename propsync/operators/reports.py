@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..catalog import ROLE_COLUMNS, SPECS
-from ..functions.joins import resolved_references, unresolved_references
+from ..functions.joins import lookup, unresolved_references
 from ..functions.ranking import ranked
 
 
@@ -60,7 +60,7 @@ def building_owners(objekts: DataFrame, accounts: DataFrame, on: str = "owner_id
                        F.col(on).alias("account_id"))
     a = accounts.select(F.col("id").alias("account_id"), F.col("name").alias("owner_name"),
                         F.col("person_email").alias("owner_email"))
-    return o.join(a, "account_id").select("objekt_id", "building_name", "account_id", "owner_name", "owner_email")
+    return lookup(o, a, "account_id").select("objekt_id", "building_name", "account_id", "owner_name", "owner_email")
 
 
 def resolve_roles(objekts: DataFrame, accounts: DataFrame, roles: tuple[str, ...] = ROLE_COLUMNS) -> DataFrame:
@@ -74,7 +74,7 @@ def resolve_roles(objekts: DataFrame, accounts: DataFrame, roles: tuple[str, ...
         .where(F.col("account_id").isNotNull())
     )
     a = accounts.select(F.col("id").alias("account_id"), F.col("name").alias("account_name"))
-    return refs.join(a, "account_id").select("objekt_id", "role", "account_id", "account_name")
+    return lookup(refs, a, "account_id").select("objekt_id", "role", "account_id", "account_name")
 
 
 def unit_ownership(rels: DataFrame, accounts: DataFrame, units: DataFrame, objekts: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def unit_ownership(rels: DataFrame, accounts: DataFrame, units: DataFrame, objek
                      F.col("description__c").alias("unit_description"))
     o = objekts.select(F.col("id").alias("objekt_id"), F.col("name").alias("building_name"))
     return (
-        r.join(a, "owner_id", "left").join(u, "unit_id", "left").join(o, "objekt_id", "left")
+        lookup(r, a, "owner_id", "left").join(u, "unit_id", "left").join(o, "objekt_id", "left")
         .select("relationship_id", "owner_id", "owner_name", "unit_id", "unit_name", "unit_description",
                 "objekt_id", "building_name", "start_date__c", "end_date__c")
     )
@@ -142,15 +142,6 @@ def column_null_rates(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def account_roles_resolved(objekts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Role references that do name a stored account (used by portfolio reports)."""
-    refs = objekts.select(F.col("id").alias("objekt_id"), *ROLE_COLUMNS).unpivot(
-        "objekt_id", list(ROLE_COLUMNS), "role", "value")
-    return resolved_references(refs, "value", accounts.select("id"))
-
-
-
-
 # ---------------------------------------------------------------- SQL statements of the same reports
 # Each states in plain SQL what the function above returns, over tables named as stored.
 

@@ -7,17 +7,18 @@ the terminal page; an export keeps the pages before the first error.
 
 Plan shape: the chain is worked out on a small per-page summary (status, done, next link),
 which is shuffled by ``(extract_id, page_no)`` and then combined per extract with partial
-aggregation.  Page bodies are shuffled once, by ``(extract_id, page_no)``, to drop landed
-copies of a page, and only the pages a sync or export keeps are decoded into records.  The
-bodies are never partitioned by extract, so one huge extract cannot land in a single task.
+aggregation.  Page bodies are never shuffled: each page is kept or dropped by one small row per
+extract, and pages landed more than once are found by their place alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
+
 PAGE_SCHEMA = T.StructType(
     [
         T.StructField("extract_id", T.LongType()),
@@ -47,13 +48,16 @@ EXTRACT_COLUMNS = ("object_type", "sync_mode", "window_hours", "requested_at", "
 
 
 def load_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Scan landed pages with their fixed schema."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(path)
+    """Scan landed pages with their fixed schema; ``place`` says where each row is stored."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    return spark.read.schema(PAGE_SCHEMA).parquet(path).select("*", place)
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Drop page rows landed more than once; copies agree in every column."""
-    return pages.dropDuplicates(["extract_id", "page_no"])
+def surplus_pages(pages: DataFrame) -> DataFrame:
+    """The ``place`` of every further copy of a page landed more than once; copies agree in every column."""
+    page = ["extract_id", "page_no"]
+    repeated = pages.groupBy(*page).agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")).where("n > 1")
+    return pages.select(*page, "place").join(repeated, page).where("place <> first").select("place")
 
 
 # What the chain rule needs from a body; a body that is not a JSON object lands in _corrupt.
@@ -136,9 +140,9 @@ def _chain_parts(pages: DataFrame, with_counts: bool = False) -> tuple[DataFrame
     return flagged.select("extract_id", "page_no", "n_records"), per_extract
 
 
-def _kept(page_no: Column, mode: str) -> Column:
+def _kept(page_no: Column, mode: str, status: str = "status") -> Column:
     if mode == "sync":
-        return (F.col("status") != "failed") & (page_no <= F.col("terminal_page"))
+        return (F.col(status) != "failed") & (page_no <= F.col("terminal_page"))
     if mode == "export":
         return F.col("first_error").isNull() | (page_no < F.col("first_error"))
     raise ValueError(f"mode must be 'sync' or 'export', not {mode!r}")
@@ -148,8 +152,6 @@ def page_chain_status(pages: DataFrame) -> DataFrame:
     """One row per extract: its chain outcome and the pages and records a sync or export keeps."""
     flagged, per_extract = _chain_parts(pages, with_counts=True)
     joined = flagged.join(per_extract, "extract_id")
-    # per-page rows and the per-extract outcome come from one aggregation; keep it once
-    joined = joined.persist()
     sync = _kept(F.col("page_no"), "sync")
     export = _kept(F.col("page_no"), "export")
     return joined.groupBy("extract_id").agg(
@@ -176,21 +178,22 @@ def read_pages(pages: DataFrame, mode: str = "sync", with_extract: bool = False)
     as compact JSON); a JSON null is a key with a NULL value and an absent field has no key.
     With ``with_extract`` the extract's ``window_hours``, ``requested_at`` and ``landed_at``
     come along.
+
+    The chain outcomes and the surplus copies are small and stored first, so Spark knows that
+    it can send them to the pages instead of shuffling the bodies.  Pages without a ``place``
+    are numbered, so they must come in the same order whenever they are computed.
     """
-    unique = distinct_pages(pages)
+    if "place" not in pages.columns:
+        pages = pages.withColumn("place", F.monotonically_increasing_id())
     _, per_extract = _chain_parts(pages)
-    # which pages a mode keeps depends only on per-extract values, so cheap page keys
-    # (no body) are matched with the per-extract outcome
-    keys = pages.select("extract_id", "page_no").distinct()
-    kept = (
-        keys.join(per_extract, "extract_id")
-        .filter(_kept(F.col("page_no"), mode))
-        .select("extract_id", "page_no")
-    )
+    # the extract's own attributes stay with its pages, so that filters on them reach the scan
+    chains = materialize(per_extract.drop(*EXTRACT_COLUMNS, "pages_landed"), "page_chains").withColumnRenamed("status", "chain")
+    surplus = materialize(surplus_pages(pages), "surplus_pages")
     extra = ["window_hours", "requested_at", "landed_at"] if with_extract else []
     body = F.from_json("body", BODY_SCHEMA)
     return (
-        unique.join(kept, ["extract_id", "page_no"], "left_semi")
+        pages.join(chains, "extract_id").where(_kept(F.col("page_no"), mode, "chain"))
+        .join(surplus, "place", "left_anti")
         .select("extract_id", "page_no", "object_type", "sync_mode", *extra,
                 F.posexplode(body["records"]).alias("pos", "record"))
         .select("extract_id", "page_no", F.col("pos").cast("int").alias("pos"), "object_type",
@@ -203,44 +206,28 @@ def sync_records(pages: DataFrame, with_extract: bool = False) -> DataFrame:
     return read_pages(pages.filter(F.col("sync_mode").isin(*SYNC_MODES)), "sync", with_extract)
 
 
-# The export file: the five exported account fields and the metadata object, in source order.
-EXPORT_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("extract_id", T.LongType()),
-        T.StructField("page_no", T.IntegerType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("attributes", T.StructType([T.StructField("type", T.StringType()),
-                                                  T.StructField("url", T.StringType())])),
-        T.StructField("Id", T.StringType()),
-        T.StructField("Name", T.StringType()),
-        T.StructField("FirstName", T.StringType()),
-        T.StructField("LastName", T.StringType()),
-        T.StructField("IsPersonAccount", T.BooleanType()),
-    ]
-)
+EXPORT_FIELDS = ("Id", "Name", "FirstName", "LastName", "IsPersonAccount")
 
 
-def export_json(records: DataFrame, path: str) -> None:
-    """Write export records as UTF-8 JSON lines, one folder per extract.
+def export_rows(records: DataFrame) -> DataFrame:
+    """The exported fields of each record, typed, with its metadata object as JSON text."""
+    rec = F.col("record")
+    flag = F.when(rec["IsPersonAccount"] == "true", True).when(rec["IsPersonAccount"] == "false", False)
+    return records.select("extract_id", "page_no", "pos", *(rec[f].alias(f) for f in EXPORT_FIELDS[:4]),
+                          flag.alias("IsPersonAccount"), rec["attributes"].alias("attributes"))
+
 
-    JSON types come back from the text map: the metadata object is decoded, the flag is a
-    boolean, nulls are written as null, and non-ASCII text is written unescaped.
+def export_json(rows: DataFrame, path: str) -> int:
+    """Write export rows as UTF-8 JSON lines, one folder per extract; returns the number of records written.
+
+    A line holds the metadata object as it came and the five fields; nulls are written as null
+    and non-ASCII text is written unescaped.
     """
-    rec = F.col("record")
-    out = records.select(
-        "extract_id", "page_no", "pos",
-        F.from_json(rec["attributes"], EXPORT_FILE_SCHEMA["attributes"].dataType).alias("attributes"),
-        rec["Id"].alias("Id"), rec["Name"].alias("Name"), rec["FirstName"].alias("FirstName"),
-        rec["LastName"].alias("LastName"),
-        F.when(rec["IsPersonAccount"] == "true", True).when(rec["IsPersonAccount"] == "false", False).alias("IsPersonAccount"),
-    )
+    fields = F.to_json(F.struct(*EXPORT_FIELDS), {"ignoreNullFields": "false"})
+    line = F.concat(F.lit('{"attributes":'), F.coalesce("attributes", F.lit("null")), F.lit(","), F.substring(fields, 2, 1 << 30))
+    written = Observation("export")
     # no repartition by extract: each task writes its own part files into the extract folders,
     # so one very large export never lands in a single task
-    (out.write.partitionBy("extract_id")
-     .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
-
-
-def export_rows(written: DataFrame) -> DataFrame:
-    """The exported records as rows, read back from the written files."""
-    return written.select("extract_id", "page_no", "pos", "Id", "Name", "FirstName", "LastName", "IsPersonAccount",
-                          F.col("attributes.type").alias("attributes_type"))
+    (rows.select("extract_id", line.alias("value")).observe(written, F.count(F.lit(1)).alias("records"))
+     .write.partitionBy("extract_id").text(path))
+    return written.get["records"]

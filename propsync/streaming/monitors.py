@@ -1,24 +1,21 @@
 """Continuous monitors over landed pages: extract counts, latest changes, violations.
 
-Each monitor keeps a small per-batch store and folds it into its result when asked.  Pages
-landed twice are counted once, also when the copies arrive in different micro-batches.  An
-extract is expected to land whole (its pages in one file), since its page chain is judged
-from its own pages.
+Each monitor keeps small facts per extract and folds them into its result when asked.  An
+extract's facts are found again whenever more of its pages land.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..catalog import ACCOUNTS
+from ..functions.ranking import ranked, top_k_per_group
 from ..functions.values import parse_instant
 from ..operators import checks
 from ..operators.conform import not_deleted
-from ..operators.history import table_name
 from ..sources import pages as pg
-from . import engine
 
 EXTRACT_FACTS = T.StructType([
     T.StructField("extract_id", T.LongType()), T.StructField("object_type", T.StringType()),
@@ -26,44 +23,27 @@ EXTRACT_FACTS = T.StructType([
     T.StructField("records", T.LongType()),
 ])
 LATEST = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("name", T.StringType()),
-    T.StructField("last_modified", T.TimestampNTZType()), T.StructField("arrival", T.StructType([
-        T.StructField("extract_id", T.LongType()), T.StructField("page_no", T.IntegerType()),
-        T.StructField("pos", T.IntegerType())])),
+    T.StructField("extract_id", T.LongType()), T.StructField("id", T.StringType()), T.StructField("name", T.StringType()),
+    T.StructField("last_modified", T.TimestampNTZType()), T.StructField("page_no", T.IntegerType()),
+    T.StructField("pos", T.IntegerType()),
 ])
 VIOLATION_COUNTS = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("table", T.StringType()), T.StructField("rule", T.StringType()),
-    T.StructField("violations", T.LongType()), T.StructField("records", T.LongType()),
+    T.StructField("extract_id", T.LongType()), T.StructField("day", T.DateType()), T.StructField("table", T.StringType()),
+    T.StructField("rule", T.StringType()), T.StructField("violations", T.LongType()), T.StructField("records", T.LongType()),
 ])
 
 
-def _sync_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("sync_mode").isin(*pg.SYNC_MODES))
-
-
-def change_counts_handler(spark: SparkSession, state: str):
-    """Per extract of the batch: landing hour, failed flag and records a sync keeps."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in engine.committed_batches(spark, state):
-            return
-        fresh = engine.new_pages(spark, _sync_pages(batch), state, batch_id)
-        status = pg.extract_status(fresh)
-        recs = pg.read_pages(fresh, "sync").groupBy("extract_id").agg(F.count(F.lit(1)).alias("records"))
-        facts = status.join(recs, "extract_id", "left").select(
-            "extract_id", "object_type", F.date_trunc("hour", "landed_at").cast("timestamp_ntz").alias("hour"),
-            (F.col("status") == "failed").alias("failed"),
-            F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
-        )
-        engine.write_batch(facts, state, "extract_facts", batch_id)
-        fresh.unpersist()
-        engine.commit(spark, state, batch_id)
-
-    return handle
+def extract_facts(pages: DataFrame) -> DataFrame:
+    """Per extract: landing hour, failed flag and records a sync keeps."""
+    records = pg.read_pages(pages, "sync").groupBy("extract_id").agg(F.count(F.lit(1)).alias("records"))
+    return pg.extract_status(pages).join(records, "extract_id", "left").select(
+        "extract_id", "object_type", F.date_trunc("hour", "landed_at").cast("timestamp_ntz").alias("hour"),
+        (F.col("status") == "failed").alias("failed"),
+        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
+    )
 
 
-def change_counts_result(spark: SparkSession, state: str) -> DataFrame:
-    facts = engine.read_store(spark, state, "extract_facts", EXTRACT_FACTS)
+def change_counts(facts: DataFrame) -> DataFrame:
     return facts.groupBy("object_type", "hour").agg(
         F.count_distinct("extract_id").alias("extracts"),
         F.count_if("failed").alias("failed"),
@@ -71,68 +51,42 @@ def change_counts_result(spark: SparkSession, state: str) -> DataFrame:
     )
 
 
-def latest_changes_handler(spark: SparkSession, state: str, k: int = 5):
-    """Keep the ``k`` accounts with the newest change seen so far (one row per id)."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in engine.committed_batches(spark, state):
-            return
-        fresh = engine.new_pages(spark, _sync_pages(batch), state, batch_id)
-        rec = F.col("record")
-        recs = pg.read_pages(fresh, "sync").where(
-            (F.col("object_type") == ACCOUNTS.object_type) & not_deleted(rec) & rec["Id"].isNotNull())
-        versions = recs.select(
-            rec["Id"].alias("id"), rec["Name"].alias("name"),
-            parse_instant(rec["LastModifiedDate"]).alias("last_modified"),
-            F.struct("extract_id", "page_no", "pos").alias("arrival"),
-        ).where(F.col("last_modified").isNotNull())
-        previous = engine.read_store(spark, state, "latest", LATEST).where(F.col("batch_id") < batch_id)
-        last = previous.agg(F.max("batch_id")).first()[0]
-        previous = previous.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
-        newest = versions.unionByName(previous).groupBy("id").agg(
-            F.max_by(F.struct("name", "last_modified", "arrival"), F.struct("last_modified", "arrival")).alias("v"))
-        top = newest.select("id", "v.name", "v.last_modified", "v.arrival").orderBy(
-            F.col("last_modified").desc(), F.col("id").asc()).limit(k)
-        engine.write_batch(top, state, "latest", batch_id)
-        fresh.unpersist()
-        engine.commit(spark, state, batch_id)
-
-    return handle
-
-
-def latest_changes_result(spark: SparkSession, state: str, k: int = 5) -> DataFrame:
-    from ..functions.ranking import ranked
-
-    store = engine.read_store(spark, state, "latest", LATEST)
-    last = store.agg(F.max("batch_id")).first()[0]
-    top = store.where(F.col("batch_id") == F.lit(last)).select("id", "name", "last_modified")
-    return ranked(top, [F.col("last_modified").desc(), F.col("id").asc()], k)
+def _newest(versions: DataFrame, *group: str) -> DataFrame:
+    """The newest version of each id, ties to the last arrival."""
+    fields = ("extract_id", "name", "last_modified", "page_no", "pos")
+    newest = versions.groupBy("id", *group).agg(
+        F.max_by(F.struct(*fields), F.struct("last_modified", "extract_id", "page_no", "pos")).alias("v"))
+    return newest.select("id", *(F.col(f"v.{f}").alias(f) for f in fields))
 
 
-def constraint_monitor_handler(spark: SparkSession, state: str):
-    """Violations of the batch's new records per landing day, table and rule."""
+def extract_latest(pages: DataFrame, k: int = 5) -> DataFrame:
+    """Per extract the ``k`` accounts with the newest change.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in engine.committed_batches(spark, state):
-            return
-        fresh = engine.new_pages(spark, _sync_pages(batch), state, batch_id)
-        recs = pg.read_pages(fresh, "sync", with_extract=True).where(not_deleted(F.col("record")))
-        v = checks.incoming_violations(recs, ("missing_field", "not_null", "domain"),
-                                       keep=("extract_id", "page_no", "pos", "landed_at"))
-        counts = v.groupBy(F.to_date("landed_at").alias("day"), "table", "rule").agg(
-            F.count(F.lit(1)).alias("violations"),
-            F.count_distinct("extract_id", "page_no", "pos").alias("records"),
-        )
-        engine.write_batch(counts, state, "violation_counts", batch_id)
-        fresh.unpersist()
-        engine.commit(spark, state, batch_id)
+    An account among the newest of all is among the newest of the extract that holds its last change.
+    """
+    rec = F.col("record")
+    records = pg.read_pages(pages.where(F.col("object_type") == ACCOUNTS.object_type), "sync").where(
+        not_deleted(rec) & rec["Id"].isNotNull())
+    versions = records.select("extract_id", rec["Id"].alias("id"), rec["Name"].alias("name"),
+                              parse_instant(rec["LastModifiedDate"]).alias("last_modified"), "page_no", "pos")
+    newest = _newest(versions.where(F.col("last_modified").isNotNull()), "extract_id")
+    return top_k_per_group(newest, ["extract_id"], [F.col("last_modified").desc(), F.col("id").asc()], k).select(*LATEST.names)
 
-    return handle
 
+def latest_changes(found: DataFrame, k: int = 5) -> DataFrame:
+    top = _newest(found).select("id", "name", "last_modified")
+    return ranked(top, [F.col("last_modified").desc(), F.col("id").asc()], k)
 
-def constraint_monitor_result(spark: SparkSession, state: str) -> DataFrame:
-    counts = engine.read_store(spark, state, "violation_counts", VIOLATION_COUNTS)
-    return counts.groupBy("day", "table", "rule").agg(
-        F.sum("violations").cast("bigint").alias("violations"), F.sum("records").cast("bigint").alias("records"))
+
+def extract_violations(pages: DataFrame) -> DataFrame:
+    """Violations of the records of each extract, per landing day, table and rule."""
+    records = pg.read_pages(pages, "sync", with_extract=True).where(not_deleted(F.col("record")))
+    found = checks.incoming_violations(records, ("missing_field", "not_null", "domain"),
+                                       keep=("extract_id", "page_no", "pos", "landed_at"))
+    return found.groupBy("extract_id", F.to_date("landed_at").alias("day"), "table", "rule").agg(
+        F.count(F.lit(1)).alias("violations"), F.count_distinct("page_no", "pos").alias("records"))
 
 
+def violation_counts(found: DataFrame) -> DataFrame:
+    return found.groupBy("day", "table", "rule").agg(
+        F.sum("violations").cast("bigint").alias("violations"), F.sum("records").cast("bigint").alias("records"))

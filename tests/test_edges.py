@@ -109,13 +109,12 @@ def test_upsert_updates_only_update_columns(spark):
     recs = [full_record(ACCOUNTS, Id="A1", Name="new", BillingCity="Neu",
                         LastModifiedDate="2024-01-01T00:00:00.000+0000")]
     folded = merge.fold_duplicates(typed_records(records_df(spark, ACCOUNTS, recs), ACCOUNTS), ACCOUNTS)
-    for strategy in ("broadcast", "shuffle"):
-        row = merge.upsert(target, folded, ACCOUNTS, strategy=strategy).first()
-        assert (row.name, row.billing_city, row.last_modified_date) == ("new", "Alt", dt.datetime(2024, 1, 1))
-        newer = merge.fold_duplicates(typed_records(records_df(spark, ACCOUNTS, recs), ACCOUNTS), ACCOUNTS,
-                                      "newer_only")
-        kept = merge.upsert(target, newer, ACCOUNTS, "newer_only", strategy=strategy).first()
-        assert kept.name == "old"
+    row = merge.upsert(target, folded, ACCOUNTS).first()
+    assert (row.name, row.billing_city, row.last_modified_date) == ("new", "Alt", dt.datetime(2024, 1, 1))
+    newer = merge.fold_duplicates(typed_records(records_df(spark, ACCOUNTS, recs), ACCOUNTS), ACCOUNTS,
+                                  "newer_only")
+    kept = merge.upsert(target, newer, ACCOUNTS, "newer_only").first()
+    assert kept.name == "old"
     empty = folded.limit(0)
     assert merge.upsert(target, empty, ACCOUNTS).collect() == target.collect()
 

@@ -1,7 +1,10 @@
 """Streaming monitors against the same numbers computed from the model."""
 
+import os
 import tempfile
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 import model
@@ -65,3 +68,29 @@ def test_stream_constraint_monitor(spark, case):
     got = {(r.day, r.table, r.rule): (r.violations, r.records)
            for r in jobs.stream_constraint_monitor(spark, folder, state=tempfile.mkdtemp()).collect()}
     assert got == want
+
+
+def _folder_with_pages(tmp_path, parts):
+    """A data folder whose landed pages are a folder of part files."""
+    folder = tmp_path / "data" / "api_pages.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, table in parts.items():
+        pq.write_table(table, folder / f"part-{name}.parquet")
+    return str(tmp_path / "data")
+
+
+MONITORS = ["stream_change_counts", "stream_latest_changes", "stream_constraint_monitor"]
+
+
+@pytest.mark.parametrize("name", MONITORS)
+def test_pages_in_folders_and_in_several_goes(spark, tmp_path, name):
+    """A folder of part files, whose extracts land in two goes, gives what one file gives."""
+    source = data_dir("sf0.01")
+    table = pq.read_table(os.path.join(source, "api_pages.parquet"))
+    first = pc.equal(table.column("page_no"), 0)
+    state = str(tmp_path / "state")
+    job = getattr(jobs, name)
+    job(spark, _folder_with_pages(tmp_path, {0: table.filter(first)}), state=state).collect()
+    got = job(spark, _folder_with_pages(tmp_path, {1: table.filter(pc.invert(first))}), state=state).collect()
+    want = job(spark, source, state=tempfile.mkdtemp()).collect()
+    assert want and sorted(got) == sorted(want)

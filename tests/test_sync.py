@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -93,13 +94,25 @@ def test_sync_stream_resumes_after_stop(spark):
             part = table.filter(pc.equal(table.column("extract_id"), e))
             pq.write_table(part, os.path.join(landing, f"page-{e}.parquet"))
 
+    def land_pages(e, first):
+        """Land either the first page of an extract or all others."""
+        part = table.filter(pc.equal(table.column("extract_id"), e))
+        chosen = pc.equal(part.column("page_no"), 0)
+        pq.write_table(part.filter(chosen if first else pc.invert(chosen)), os.path.join(landing, f"page-{e}-{first}.parquet"))
+
     def run():
-        engine.run_available(engine.page_stream(spark, landing), stream.sync_stream_handler(spark, state, initial), state)
+        engine.run_available(engine.page_stream(spark, landing), stream.sync_stream_handler(spark, state, initial, landing), state)
 
     half = len(extracts) // 2
-    land(extracts[:half])
+    counts = Counter(zip(table.column("extract_id").to_pylist(), table.column("page_no").to_pylist()))
+    several = [e for e in extracts[:half] if (e, 1) in counts]
+    late = several[len(several) // 2]
+    land([e for e in extracts[:half] if e != late])
+    land_pages(late, True)
     run()
     run()
+    # the rest of an extract comes after later extracts were merged
+    land_pages(late, False)
     land(extracts[half:])
     run()
     got = {r.extract_id: (r.table, r.outcome, r.inserted, r.updated, r.violations)
@@ -112,3 +125,15 @@ def test_sync_stream_resumes_after_stop(spark):
         assert sorted((tuple(normalize(v) for v in r) for r in final[spec.name].collect()), key=repr) == _rows(
             want_tables[spec.name], spec.column_names), spec.name
     shutil.rmtree(landing)
+
+
+def test_incremental_sync_continues_from_full_sync(spark, tmp_path):
+    """With a shared state folder the second sync starts from the tables that the first one committed."""
+    folder, state = data_dir("sf0.01"), str(tmp_path / "state")
+    full = {r.table: r for r in jobs.full_sync(spark, folder, state=state).collect()}
+    then = {r.table: r for r in jobs.incremental_sync(spark, folder, state=state).collect()}
+    alone = {r.table: r for r in jobs.incremental_sync(spark, folder).collect()}
+    assert full["accounts"].inserted > 0
+    for name, r in then.items():
+        assert r.rows_after == full[name].rows_after + r.inserted
+    assert any(r.rows_after != then[name].rows_after for name, r in alone.items())
