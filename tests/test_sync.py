@@ -129,11 +129,14 @@ def test_sync_stream_resumes_after_stop(spark):
 
 def test_incremental_sync_continues_from_full_sync(spark, tmp_path):
     """With a shared state folder the second sync starts from the tables that the first one committed."""
-    folder, state = data_dir("sf0.01"), str(tmp_path / "state")
-    full = {r.table: r for r in jobs.full_sync(spark, folder, state=state).collect()}
-    then = {r.table: r for r in jobs.incremental_sync(spark, folder, state=state).collect()}
-    alone = {r.table: r for r in jobs.incremental_sync(spark, folder).collect()}
-    assert full["accounts"].inserted > 0
-    for name, r in then.items():
-        assert r.rows_after == full[name].rows_after + r.inserted
-    assert any(r.rows_after != then[name].rows_after for name, r in alone.items())
+    folder, state = tmp_path / "data", str(tmp_path / "state")
+    folder.mkdir()
+    # no stored tables: both syncs start empty unless they continue
+    shutil.copy(os.path.join(data_dir("sf0.01"), "api_pages.parquet"), folder)
+    full = jobs.full_sync(spark, str(folder), state=state).first()
+    then = jobs.incremental_sync(spark, str(folder), state=state).first()
+    alone = jobs.incremental_sync(spark, str(folder)).first()
+    assert full.table == then.table == alone.table == "accounts"
+    assert full.rows_after == full.inserted > 0
+    assert then.rows_after == full.rows_after + then.inserted
+    assert alone.rows_after == alone.inserted
