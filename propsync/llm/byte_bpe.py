@@ -15,9 +15,11 @@ import numpy as np
 import pandas as pd
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .batches import bound_batches
+
 # The split pattern that belongs to the vocabulary files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -80,8 +82,7 @@ def decoded(ids: Column, vocabulary: bytes) -> Column:
 
 def _broadcast(vocabulary: bytes):
     """Vocabularies have a fixed size of about a megabyte."""
-    from pyspark.sql import SparkSession
-
+    bound_batches()
     return SparkSession.active().sparkContext.broadcast(vocabulary)
 
 

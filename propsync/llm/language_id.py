@@ -13,6 +13,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .batches import bound_batches
+
 UNDETERMINED = "und"
 
 
@@ -74,6 +76,7 @@ def identify(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0
     with score 0, never accepted, as is every text if nothing was learned.  Ties go to the
     language that sorts first, with score 0.
     """
+    bound_batches()
     models = tuple(sorted(dictionaries.items()))
     rivals = models if len(models) != 1 else (*models, (UNDETERMINED, b""))
 

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .batches import bound_batches
 from .folds import hashed_share
 
 KINDS = ("email", "ip", "card", "phone")
@@ -141,6 +142,7 @@ def train(documents: DataFrame, sample_documents: int = 20_000) -> dict:
     The labels are the pattern matches, open mentions count as other.  Learns from a bounded
     sample of about ``sample_documents`` texts, chosen by hash.  Returns smoothed counts only.
     """
+    bound_batches()
     total = documents.count()
     sample = documents.where(hashed_share(sample_documents / max(total, 1), "text")).select("text")
 

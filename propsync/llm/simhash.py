@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .batches import bound_batches
 from .components import connected_components
 
 BITS = 64
@@ -47,6 +48,8 @@ def fingerprint_of(text: bytes | None, shingle_words: int) -> int:
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     """Fingerprint column (bigint) of a text column."""
+    bound_batches()
+
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_of(t, shingle_words) for t in texts], dtype="int64")

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .batches import bound_batches
 from .folds import hashed_share
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -100,6 +101,7 @@ def train(labelled: DataFrame, sample_documents: int = 20_000, lexicon_size: int
     Rows without text or label are ignored.  The label that came with a text is one more voter.
     Without any toxic example every text scores near 0.
     """
+    bound_batches()
     known = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     sample = known.where(hashed_share(sample_documents / max(known.count(), 1), "text"))
     index = {entry: i for i, entry in enumerate(lexicon(sample, lexicon_size))}
