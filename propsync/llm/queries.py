@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents")
     held_out = in_fold("doc_id", 5, 0)
     labels = read(spark, folder, "labels").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(toxicity.labelled_sample(documents.select("doc_id", "text"), labels))
     score = toxicity.toxicity(F.col("text"), model)
     return documents.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

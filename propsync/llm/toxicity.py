@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .batches import bound_batches
 from .folds import hashed_share
 
@@ -94,6 +95,16 @@ def linear_classifier(features: np.ndarray, labels: np.ndarray, ridge: float = 0
     return weights
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, sample_documents: int = 20_000) -> DataFrame:
+    """Rows of ``documents`` with the ``toxic`` label of about ``sample_documents`` labelled ids, chosen by hash.
+
+    The sampled labels are stored before the join: a small table of known size, for which no text
+    has to be shuffled.  ``labels`` has one row per ``doc_id``; ids without a document are ignored.
+    """
+    chosen = labels.where(hashed_share(sample_documents / max(labels.count(), 1), "doc_id"))
+    return documents.join(materialize(chosen, "labels"), "doc_id")
+
+
 def train(labelled: DataFrame, sample_documents: int = 20_000, lexicon_size: int = 300, voters: int = 24) -> tuple[dict[str, int], np.ndarray]:
     """Lexicon and classifier weights from rows of ``text`` and ``toxic`` (0 or 1).
 
