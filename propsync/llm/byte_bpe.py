@@ -23,6 +23,8 @@ from .batches import bound_batches
 # The split pattern that belongs to the vocabulary files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+WHOLE_TEXT = r"(?s:.+)"
+LONG_SPACE = regex.compile(r"(?<!\p{White_Space})\p{White_Space}{100000,}+")
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -39,10 +41,28 @@ def _ranks(vocabulary: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
 
 
-@lru_cache(maxsize=2)
-def encoding(vocabulary: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoding(vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoder of a vocabulary, built once per process."""
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=_ranks(vocabulary), special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=_ranks(vocabulary), special_tokens={})
+
+
+def token_ids(text: str, vocabulary: bytes) -> np.ndarray:
+    """Token ids of a text; the strings of special tokens are ordinary text.
+
+    Matching the split pattern in a million white-space characters overflows the library's stack.
+    Such a run is one pre-token, but for its last character if text follows, so it is encoded apart.
+    """
+    def encode(part: str, pattern: str) -> np.ndarray:
+        return encoding(vocabulary, pattern).encode_to_numpy(part, disallowed_special=()).astype(np.int32)
+
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encode(text[at:run.start()], SPLIT_PATTERN), encode(text[run.start():end], WHOLE_TEXT)]
+        at = end
+    rest = encode(text[at:], SPLIT_PATTERN)
+    return np.concatenate([*parts, rest]) if parts else rest
 
 
 @lru_cache(maxsize=2)
@@ -61,9 +81,7 @@ def encoded(text: Column, vocabulary: bytes) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        own = encoding(shared.value)
-        # no special tokens: their strings in a text are ordinary text
-        return pd.Series([own.encode_to_numpy(t or "", disallowed_special=()).astype(np.int32) for t in texts], dtype=object)
+        return pd.Series([token_ids(t or "", shared.value) for t in texts], dtype=object)
 
     return encode(text)
 

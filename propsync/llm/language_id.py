@@ -23,13 +23,14 @@ def language_dictionaries(labelled: DataFrame, passages: int = 64, passage_chars
 
     The sample is bounded: at most ``passages`` passages of ``passage_chars`` characters per
     language, one from the middle of each chosen document, chosen by hash so that reruns agree.
-    Rows without language or text are ignored.
+    Copies of a text count once, so that they can't crowd out a language's other texts.  Rows
+    without language or text are ignored.
     """
     known = labelled.where("lang is not null and text is not null")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not counts:
         return {}
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 4 * passages / n))))
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 4 * passages / max(n, 1)))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     start = F.greatest(F.lit(1), ((F.length("text") - passage_chars) / 2).cast("int"))
     chosen = (known.where(draw < share[F.col("lang")])
