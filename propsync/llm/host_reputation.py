@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import lookup
+from ..session import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Second-level labels under which countries register names, as in example.co.uk.
 SHARED_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
@@ -100,4 +103,5 @@ def judge(pages: DataFrame, allow: tuple[str, ...], block: tuple[str, ...], max_
     ruled = placed.withColumn("rule", matching_rule(F.col("host"), F.col("path"), (*allow, *block)))
     by_host = F.when(F.col("lower_bound") > max_bad_share, "block").otherwise("allow")
     verdict = F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow").otherwise(by_host)
-    return ruled.join(reputations(placed.select("host", "bad")), "host").withColumn("verdict", verdict)
+    known = materialize(reputations(placed.select("host", "bad")), "hosts")
+    return lookup(ruled, known, "host").withColumn("verdict", verdict)

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import lookup
 from ..session import materialize
 from .batches import bound_batches
 from .components import connected_components
@@ -114,8 +115,8 @@ def duplicate_groups(rows: DataFrame, id_column: str = "doc_id", max_bits: int =
     rooted = nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(first, "root").select(F.col("fingerprint").alias("_print"), "component_id")
-    return rows.drop("component_id").join(named, F.col("fingerprint") == F.col("_print")).drop("_print")
+    named = materialize(rooted.join(first, "root").select("fingerprint", "component_id"), "simhash")
+    return lookup(rows.drop("component_id"), named, "fingerprint")
 
 
 def one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
