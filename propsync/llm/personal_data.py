@@ -125,22 +125,37 @@ def mentions(text: str) -> list[tuple[int, int, int | None]]:
 
 
 def _skip_links(text: str, nodes: list[tuple[int, int, int | None]]) -> list[tuple[int, int]]:
-    """Each mention with the next one of the same identity: as many links as mentions at most."""
+    """Each mention with the first found one of the same identity, or else with the one before it.
+
+    That makes as many links as mentions at most, and a found label reaches every repeat directly.
+    """
+    keys = [identity(text[s:e]) for s, e, _ in nodes]
+    first: dict[str, int] = {}
+    for i, key in enumerate(keys):
+        if nodes[i][2] is not None:
+            first.setdefault(key, i)
     last: dict[str, int] = {}
     links = []
-    for i, (s, e, _) in enumerate(nodes):
-        key = identity(text[s:e])
-        if key in last:
-            links.append((last[key], i))
+    for i, key in enumerate(keys):
+        other = first.get(key, last.get(key, i))
+        if other != i:
+            links.append((other, i))
         last[key] = i
     return links
 
 
+def _repeats(nodes: list[tuple[int, int, int | None]], skip: list[tuple[int, int]]) -> set[int]:
+    """The open mentions that are linked to a found one."""
+    return {b for a, b in skip if nodes[a][2] is not None and nodes[b][2] is None}
+
+
 def train(documents: DataFrame, sample_documents: int = 20_000) -> dict:
     """Potentials from the corpus itself, each factor fitted on its own.
 
-    The labels are the pattern matches, open mentions count as other.  Learns from a bounded
-    sample of about ``sample_documents`` texts, chosen by hash.  Returns smoothed counts only.
+    The labels are the pattern matches.  Open mentions count as other, except for those that may
+    repeat a found one: their label is what the field is to find, so they aren't counted, and skip
+    links count between found mentions only.  Learns from a bounded sample of about
+    ``sample_documents`` texts, chosen by hash.  Returns smoothed counts only.
     """
     bound_batches()
     total = documents.count()
@@ -153,10 +168,12 @@ def train(documents: DataFrame, sample_documents: int = 20_000) -> dict:
                 if text is None or not ANY.search(text):
                     continue
                 nodes = mentions(text)
-                labels = [label or 0 for _, _, label in nodes]
-                seen.update(("node", shape(text[s:e]), label) for (s, e, _), label in zip(nodes, labels))
-                seen.update(("chain", str(a), b) for a, b in zip(labels, labels[1:]))
-                seen.update(("skip", "", int(labels[i] == labels[j])) for i, j in _skip_links(text, nodes))
+                skip = _skip_links(text, nodes)
+                unknown = _repeats(nodes, skip)
+                labels = [None if i in unknown else label or 0 for i, (_, _, label) in enumerate(nodes)]
+                seen.update(("node", shape(text[s:e]), label) for (s, e, _), label in zip(nodes, labels) if label is not None)
+                seen.update(("chain", str(a), b) for a, b in zip(labels, labels[1:]) if a is not None and b is not None)
+                seen.update(("skip", "", int(labels[i] == labels[j])) for i, j in skip if nodes[i][2] and nodes[j][2])
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["factor", "given", "label", "n"])
 
     rows = (sample.mapInPandas(count, "factor string, given string, label int, n long")
@@ -183,11 +200,19 @@ class SkipChain:
         self.skip = np.where(np.eye(size, dtype=bool), agree / (agree + differ), differ / (agree + differ) / (size - 1))
 
     def marginals(self, text: str, nodes: list[tuple[int, int, int | None]], rounds: int = 12) -> np.ndarray:
-        """Label probabilities of each mention after ``rounds`` of messages over chain and skip links."""
+        """Label probabilities of each mention after ``rounds`` of messages over chain and skip links.
+
+        How often a shape is personal data says nothing about a repeat of a found mention, so only
+        its links speak for it.
+        """
         size = len(LABELS)
         own = np.array([np.eye(size)[label] if label is not None else self.shapes.get(shape(text[s:e]), self.unknown)
                         for s, e, label in nodes])
         chain, skip = [(i, i + 1) for i in range(len(nodes) - 1)], _skip_links(text, nodes)
+        own[list(_repeats(nodes, skip))] = 1 / size
+        # minus infinity keeps a found label, however many messages speak against it
+        with np.errstate(divide="ignore"):
+            own = np.log(own)
         links = np.array(chain + skip, dtype=np.int64).reshape(-1, 2)
         tables = np.concatenate([np.broadcast_to(self.chain, (len(chain), size, size)),
                                  np.broadcast_to(self.skip, (len(skip), size, size))])
@@ -198,7 +223,7 @@ class SkipChain:
         sent = np.full((len(source), size), 1 / size)
 
         def beliefs() -> np.ndarray:
-            total = np.log(own + 1e-12)
+            total = own.copy()
             np.add.at(total, target, np.log(sent + 1e-12))
             return total
 
