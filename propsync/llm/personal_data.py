@@ -36,7 +36,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER = re.compile(r"(?<![0-9A-Za-z])\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+(?![0-9A-Za-z])")
-HANDLE = re.compile(r"[^\s@]{1,64}@[^\s@]+")
+# starts only where a word starts, so that long words are read once
+HANDLE = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]+")
 ANY = re.compile(r"[0-9@]")
 
 
