@@ -57,7 +57,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents")
     held_out = in_fold("doc_id", 3, 1)
     dictionaries = language_id.language_dictionaries(documents.where(~held_out))
-    found = documents.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), dictionaries).alias("found"))
+    margins = language_id.usual_margins(documents.where(~held_out), dictionaries)
+    found = documents.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), dictionaries, margins).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
 
 
