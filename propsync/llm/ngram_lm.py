@@ -26,7 +26,8 @@ from ..session import materialize
 WORDS, PAIRS = 0, 1
 #: A token that no text can hold, since words have no white space.
 END = np.uint64(xxhash.xxh64_intdigest(b"\n"))
-HELD_OUT_EVERY = 10
+#: So many that the rest of the corpus still stands for it when one block's counts are taken out.
+LEAST_BLOCKS = 10
 
 
 def token_hashes(text: bytes | None) -> np.ndarray:
@@ -178,7 +179,7 @@ def score_texts(documents: DataFrame, learn: Column, block_chars: int = 8_000_00
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     others = [c for c in documents.columns if c != "text" and c not in added]
     size = documents.agg(F.sum(F.length("text")).alias("chars")).first()["chars"] or 0
-    count = max(HELD_OUT_EVERY, math.ceil(size / block_chars))
+    count = max(LEAST_BLOCKS, math.ceil(size / block_chars))
     buckets = 1 << max(4, (2 * count - 1).bit_length())
     block = F.pmod(F.xxhash64(*others, "text"), F.lit(count)).alias("block")
     blocks = documents.select(block, F.struct(*others, F.lit(0).alias("_")).alias("row"), F.col("text").cast("binary").alias("text"),
@@ -201,8 +202,7 @@ def score_texts(documents: DataFrame, learn: Column, block_chars: int = 8_000_00
         rows, n = np.unique(np.column_stack([bucket, *steps]), axis=0, return_counts=True)
         return pa.table({"b": rows[:, 0], "p": rows[:, 1], "w": rows[:, 2], "n": n.astype(np.int64)})
 
-    held_out = F.col("block") % HELD_OUT_EVERY == 0
-    seen = (blocks.where(held_out).select("block", "text", "learn").groupBy("block").cogroup(answers.where(held_out).groupBy("block"))
+    seen = (blocks.select("block", "text", "learn").groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(profile, "b long, p long, w long, n long").groupBy("b", "p", "w").agg(F.sum("n").alias("n")).collect())
     frequency = lambda step: 2 ** ((step + 1) / 4) if step else 0.0
     weights = learn_weights([(r["b"], frequency(r["p"]), frequency(r["w"]), r["n"]) for r in seen], uniform)
