@@ -9,12 +9,14 @@ from ..session import materialize
 from . import (
     ann,
     byte_bpe,
+    centroids,
     embedding_dedup,
     host_reputation,
     language_id,
     mixing,
     ngram_lm,
     personal_data,
+    quality_rules,
     simhash,
     toxicity,
 )
@@ -121,3 +123,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding."""
     vectors = read(spark, folder, "embeddings")
     return ann.nearest(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster, distance and centroid digest of every embedding, after three rounds around 16 centroids."""
+    found = centroids.clusters(read(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document, and whether the quality rules keep it."""
+    judged = quality_rules.judge(read(spark, folder, "documents"), ["doc_id"])
+    return judged.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept", F.size("removed_lines").alias("n_removed_lines"))
