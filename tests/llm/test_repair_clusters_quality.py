@@ -166,7 +166,7 @@ def test_quality_measures_equal_brute_force(spark):
 
 def test_lines_that_many_documents_of_a_host_share_are_removed(spark):
     # invented pages: a menu in other spellings, an own text, and copies of one text
-    words = lambda seed, n: " ".join(random.Random(seed).choices([f"w{i}" for i in range(500)], k=n))
+    words = lambda seed, n: " ".join(random.Random(seed).choices([a + b + c for a in "bdfgkl" for b in "aeiou" for c in "mnrst"], k=n))
     menu = "Home  News {} Contact " + words(0, 30)
     rows = [(i, f"{menu.format(i).upper() if i % 2 else menu.format(i)}\n{words(i + 1, 60)}", "a") for i in range(40)]
     rows += [(100 + i, f"{menu.format(i)}\n{words(i + 1, 5)}", "a") for i in range(5)]
@@ -174,8 +174,8 @@ def test_lines_that_many_documents_of_a_host_share_are_removed(spark):
     rows += [(300, f"{menu.format(1)}\n{words(1, 5)}", "b"), (301, f"{menu.format(1)}\n{words(1, 5)}", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     judged = {r.doc_id: r for r in quality_rules.judge(table).collect()}
-    # numbers of one digit differ from those of two
-    assert all(judged[i].removed_lines == [0] and judged[i].kept for i in range(10, 40))
+    assert all(judged[i].removed_lines == [0] and judged[i].kept for i in range(40))
+    assert not any(judged[i].kept for i in range(100, 105))
     assert [judged[i].kept for i in (200, 239, 300, 301)] == [True] * 4
     short = [(500 + i, f"{menu.format(10 + i)}\n{words(i, 5)}", "a") for i in range(5)]
     more = table.union(spark.createDataFrame(short, table.schema))
