@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,18 @@ from .operators import (
     checks,
     conform,
     deletes,
+    dossiers,
     formulas,
     hierarchy,
     history,
     merge,
     ownership,
     profile,
+    rebuild,
     reports,
     rollups,
 )
+from .operators import record_history as versions
 from .operators.batches import incremental_records, latest_now, typed_records
 from .plans import sync
 from .streaming import engine, monitors
@@ -495,6 +499,20 @@ def incremental_sync(spark: SparkSession, data_dir: str, hours: int = 24, now: d
     return results
 
 
+def full_then_incremental(spark: SparkSession, data_dir: str, hours: int = 24, now: dt.datetime | None = None,
+                          state: str | None = None) -> DataFrame:
+    """A full sync of the stored tables, then an incremental one that continues from what it committed.
+
+    The committed tables are recorded in ``state`` (by default a new folder under the checkpoint
+    folder), where the second run finds them, as would any later one.
+    """
+    state = state or output_path(spark, "sync_state")
+    results, tables = sync.full_sync(spark, _pages(spark, data_dir), load_tables(spark, data_dir))
+    record_tables(spark, tables, state)
+    then = incremental_sync(spark, data_dir, hours, now, state)
+    return results.drop("extract_id").select(F.lit("full").alias("run"), "*").unionByName(then.select(F.lit("incremental").alias("run"), "*"))
+
+
 # ---------------------------------------------------------------- profiles and summaries
 
 
@@ -533,6 +551,45 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.select(*keys, "table", "id", "rules")
 
 
+def rebuild_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four tables rebuilt from the landed history; returns what became of every id.
+
+    The tables and the records of refused ids are written under the checkpoint folder.
+    """
+    outcomes, tables, refused = rebuild.rebuild(_sync_records(spark, data_dir))
+    for spec in SPECS:
+        write_version(spark, tables[spec.name], spec, "rebuild_tables")
+    refused.write.parquet(output_path(spark, "rebuild_tables", "refused"))
+    return outcomes
+
+
+HISTORY_SHOWN = ["object_type", "id", "valid_from", "valid_to", "deleted", "changed_fields"]
+
+
+def record_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every version of every source record with its validity period and changed fields.
+
+    The history with all field values is written to ``path`` (by default a new folder under the
+    checkpoint folder), one sub-folder per table.
+    """
+    records = materialize(_sync_records(spark, data_dir), "history_records")
+    path = path or output_path(spark, "record_history")
+    parts = []
+    for spec in SPECS:
+        versions.record_history(records, spec).write.parquet(f"{path}/{spec.name}")
+        parts.append(spark.read.parquet(f"{path}/{spec.name}").select(*HISTORY_SHOWN))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def building_dossiers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, path: str | None = None) -> DataFrame:
+    """Each building with its service providers, units, owners and contracts, also written as one JSON document per line."""
+    t = load_tables(spark, data_dir)
+    found = dossiers.building_dossiers(t["accounts"], t["objekts"], t["units"], t["owner_relationships"], _contracts(spark, data_dir), as_of)
+    found = materialize(found, "dossiers")
+    dossiers.as_documents(found).write.text(path or output_path(spark, "building_dossiers"))
+    return found
+
+
 # ---------------------------------------------------------------- deletes
 
 

@@ -2,7 +2,7 @@
 
 Units and ownerships go with their building (cascade); ownerships go with their unit.
 Accounts are protected: a delete is refused while a surviving row still names the account
-(restrict).  Requested ids match exactly: blanks, case and 15-character ids do not match.
+(restrict), and an account that stays protects its parent.  Requested ids match exactly: blanks, case and 15-character ids do not match.
 Every step is a semi or anti join against a set of keys; the key sets are reduced to
 distinct values first, so an account referenced by a tenth of all rows is one value.
 """
@@ -87,9 +87,29 @@ def restrict(requests: DataFrame, accounts: DataFrame, objekts: DataFrame, rels:
     return blockers.where(F.col("_self").isNull()).select("table", "id", "column", "account_id").distinct()
 
 
+def blocked_upwards(blocked: DataFrame, accounts: DataFrame, requested: DataFrame) -> DataFrame:
+    """``blocked`` ids and every requested account that they hold on to through their chain of parents.
+
+    An account that stays still names its parent, which then has to stay as well.  Each round
+    doubles the steps that a link spans, so a chain of a thousand accounts takes ten.
+    """
+    named = accounts.select("id", F.col("parent_id").alias("parent")).where("id <> parent").distinct()
+    links = named.join(requested, "id", "left_semi").join(requested.withColumnRenamed("id", "parent"), "parent", "left_semi")
+    links = materialize(links.select("id", "parent"), "account_links")
+    count = blocked.count()
+    while True:
+        reached = blocked.join(links, "id").select(F.col("parent").alias("id"))
+        blocked = materialize(blocked.union(reached).distinct(), "blocked_accounts")
+        before, count = count, blocked.count()
+        if count == before:
+            return blocked
+        further = links.select(F.col("id").alias("parent"), F.col("parent").alias("next"))
+        links = materialize(links.join(further, "parent").select("id", F.col("next").alias("parent")).distinct(), "account_links")
+
+
 def apply_requests(requests: DataFrame, accounts: DataFrame, objekts: DataFrame, units: DataFrame, rels: DataFrame
                    ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Carry out delete requests: cascades first, then accounts without blockers.
+    """Carry out delete requests: cascades first, then all accounts that no remaining row names.
 
     Returns one outcome row per distinct request and the four reduced tables.
     """
@@ -97,7 +117,8 @@ def apply_requests(requests: DataFrame, accounts: DataFrame, objekts: DataFrame,
     removed, kept = cascade(reqs, objekts, units, rels)
     blockers = restrict(reqs, accounts, kept["objekts"], kept["owner_relationships"])
     blocked = materialize(blockers.select(F.col("account_id").alias("id")).distinct(), "blocked_accounts")
-    req_a = requested_ids(reqs, ACCOUNTS.object_type)
+    req_a = materialize(requested_ids(reqs, ACCOUNTS.object_type), "requested_accounts")
+    blocked = blocked_upwards(blocked, accounts, req_a)
     deletable = req_a.join(blocked, "id", "left_anti")
     acc_flags = accounts.join(deletable.select("id", F.lit(True).alias("_del")), "id", "left")
     kept["accounts"] = acc_flags.where(F.col("_del").isNull()).select(*accounts.columns)

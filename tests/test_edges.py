@@ -236,3 +236,15 @@ def test_overlaps_match_all_pairs_check(spark):
                 want.append((a["unit__c"], a["id"], b["id"], lo, hi, a["owner__c"] == b["owner__c"]))
     assert got == sorted(want)
     assert len(want) > 100
+
+
+def test_accounts_that_stay_protect_their_parents(spark):
+    parents = {"c0": None, "c1": "c0", "c2": "c1", "c3": "c2", "c4": "c3", "r1": "r2", "r2": "r1", "s": "s", "q1": "q2", "q2": "q1", "free": "c4"}
+    accounts = table(spark, ACCOUNTS, [{"id": i, "parent_id": p} for i, p in parents.items()])
+    objekts = table(spark, OBJEKTS, [{"id": "o", "eigentumer__c": "c4", "hausmeister__c": "q1"}])
+    requests = spark.createDataFrame([(n, "Account", i) for n, i in enumerate(parents)], "request_id long, object_type string, record_id string")
+    result, kept = deletes.apply_requests(requests, accounts, objekts, table(spark, UNITS, []), table(spark, OWNER_RELATIONSHIPS, []))
+    outcome = {r.record_id: r.outcome for r in result.collect()}
+    stay = {"c0", "c1", "c2", "c3", "c4", "q1", "q2"}
+    assert outcome == {i: "blocked" if i in stay else "deleted" for i in parents}
+    assert {r.id for r in kept["accounts"].collect()} == stay

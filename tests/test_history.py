@@ -277,6 +277,8 @@ def test_apply_delete_requests(spark, scale):
     for r in t["owner_relationships"]:
         if r["id"] not in gone_r and r["owner__c"] in req_a:
             blocked.add(r["owner__c"])
+    while more := {r["parent_id"] for r in t["accounts"] if r["id"] in blocked and r["parent_id"] in req_a} - blocked:
+        blocked |= more
     table_of = {s.object_type: s.name for s in SPECS}
     want = {}
     for rid, r in reqs.items():
