@@ -694,8 +694,7 @@ def sync_stream(spark: SparkSession, data_dir: str, state: str | None = None) ->
     """
     use_utc(spark)
     state = state or output_path(spark, "sync_stream")
-    handler = sync_stream_mod.sync_stream_handler(spark, state, load_tables(spark, data_dir), _landing(data_dir))
-    engine.run_available(engine.page_stream(spark, _landing(data_dir)), handler, state)
+    sync_stream_mod.sync_landed(spark, state, load_tables(spark, data_dir), _landing(data_dir))
     return sync_stream_mod.stream_outcomes(spark, state)
 
 

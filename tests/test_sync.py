@@ -16,7 +16,6 @@ from conftest import data_dir
 from propsync import jobs
 from propsync.catalog import SPECS
 from propsync.sources.tables import load_tables
-from propsync.streaming import engine
 from propsync.streaming import sync_stream as stream
 
 SCALES = ["sf0.001", "odd", "sf0.01"]
@@ -101,7 +100,7 @@ def test_sync_stream_resumes_after_stop(spark):
         pq.write_table(part.filter(chosen if first else pc.invert(chosen)), os.path.join(landing, f"page-{e}-{first}.parquet"))
 
     def run():
-        engine.run_available(engine.page_stream(spark, landing), stream.sync_stream_handler(spark, state, initial, landing), state)
+        return stream.sync_landed(spark, state, initial, landing, extracts_per_step=40)
 
     half = len(extracts) // 2
     counts = Counter(zip(table.column("extract_id").to_pylist(), table.column("page_no").to_pylist()))
@@ -109,8 +108,8 @@ def test_sync_stream_resumes_after_stop(spark):
     late = several[len(several) // 2]
     land([e for e in extracts[:half] if e != late])
     land_pages(late, True)
-    run()
-    run()
+    assert run() == 2
+    assert run() == 0
     # the rest of an extract comes after later extracts were merged
     land_pages(late, False)
     land(extracts[half:])
@@ -127,6 +126,30 @@ def test_sync_stream_resumes_after_stop(spark):
     shutil.rmtree(landing)
 
 
+def test_extracts_spread_over_many_files_are_applied_once(spark, monkeypatch):
+    """Files as a distributed writer leaves them: each holds pages of many extracts, and some pages land twice."""
+    folder = data_dir("sf0.01")
+    table = pq.read_table(os.path.join(folder, "api_pages.parquet"))
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-state-")
+    for n in range(40):
+        pq.write_table(table.take(list(range(n, len(table), 40))), os.path.join(landing, f"part-{n}.parquet"))
+    seen, apply_extracts = [], stream.apply_extracts
+
+    def counted(spark, pages, tables):
+        seen.extend(r[0] for r in pages.where("sync_mode <> 'export'").select("extract_id").distinct().collect())
+        return apply_extracts(spark, pages, tables)
+
+    monkeypatch.setattr(stream, "apply_extracts", counted)
+    initial = load_tables(spark, folder)
+    stream.sync_landed(spark, state, initial, landing, extracts_per_step=50)
+    pq.write_table(table.slice(0, 5), os.path.join(landing, "again.parquet"))
+    assert stream.sync_landed(spark, state, initial, landing) == 0
+    pm = model.page_model(model.load(folder, "api_pages"))
+    want, _ = model.stream_model(pm, _tables(folder))
+    assert sorted(seen) == sorted(want)
+    assert {r.extract_id: (r.table, r.outcome, r.inserted, r.updated, r.violations) for r in stream.stream_outcomes(spark, state).collect()} == want
+
+
 def test_incremental_sync_continues_from_full_sync(spark, tmp_path):
     """With a shared state folder the second sync starts from the tables that the first one committed."""
     folder, state = tmp_path / "data", str(tmp_path / "state")
