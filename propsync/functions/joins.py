@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -25,6 +27,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", part
         rows.where(is_frequent).join(F.broadcast(table.where(is_frequent)), key, how))
 
 
+def without(rows: DataFrame, exceptions: DataFrame, condition: Column, part_rows: int = 500_000) -> DataFrame:
+    """``rows`` that match no exception, without moving them, however many exceptions there are.
+
+    ``exceptions`` are a few narrow columns and should be stored.  They are sent to the rows in parts
+    of about ``part_rows``, so each broadcast has a known size.
+    """
+    parts = math.ceil(exceptions.count() / part_rows)
+    for part in range(parts):
+        own = exceptions if parts == 1 else exceptions.where(F.pmod(F.xxhash64(*exceptions.columns), F.lit(parts)) == part)
+        rows = rows.join(F.broadcast(own), condition, "left_anti")
+    return rows
+
+
 def unresolved_references(refs: DataFrame, value: str, parent_ids: DataFrame) -> DataFrame:
     """Rows of ``refs`` whose ``value`` is not among ``parent_ids.id``.
 

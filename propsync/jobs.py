@@ -465,7 +465,8 @@ def approx_changed_records_per_day(spark: SparkSession, data_dir: str) -> DataFr
 def gate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation that blocks the account batch; writes the merged table only when none exists."""
     recs = conform.drop_deleted(incremental_records(_sync_records(spark, data_dir)))
-    recs = recs.where(F.col("object_type") == ACCOUNTS.object_type)
+    # parsed once for the gate and the merge
+    recs = materialize(recs.where(F.col("object_type") == ACCOUNTS.object_type), "batch_records")
     tables = {"accounts": _table(spark, data_dir, "accounts")}
     violations = materialize(sync.gate_violations(recs, ACCOUNTS, tables), "gate_violations")
     if violations.isEmpty():
@@ -531,7 +532,7 @@ def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per scope, table and rule, for stored tables and incoming records."""
     tables = load_tables(spark, data_dir)
-    recs = conform.drop_deleted(_sync_records(spark, data_dir))
+    recs = materialize(conform.drop_deleted(_sync_records(spark, data_dir)), "live_records")
     incoming = checks.incoming_violations(recs, ("missing_field", "not_null", "domain"))
     return profile.violation_summary([checks.check_primary_key(tables), checks.check_foreign_keys(tables)], [incoming])
 
@@ -542,7 +543,7 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sets are written under the checkpoint folder: quarantined records with their
     original text and rules, clean records unchanged.
     """
-    recs = conform.drop_deleted(_sync_records(spark, data_dir))
+    recs = materialize(conform.drop_deleted(_sync_records(spark, data_dir)), "live_records")
     root = output_path(spark, "quarantine")
     keys = ["extract_id", "page_no", "pos"]
     rules = materialize(profile.quarantine(recs, load_tables(spark, data_dir)), "quarantine_rules")
@@ -658,7 +659,8 @@ def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five account fields of every export extract, written as UTF-8 JSON lines per extract."""
-    rows = pg.export_rows(pg.read_pages(_pages(spark, data_dir).where(F.col("sync_mode") == "export"), "export"))
+    records = pg.read_pages(_pages(spark, data_dir).where(F.col("sync_mode") == "export"), "export")
+    rows = materialize(pg.export_rows(records), "export_rows")
     path = output_path(spark, "export_accounts")
     log.info("exported %d records to %s", pg.export_json(rows, path), path)
     return rows.withColumn("attributes_type", F.get_json_object("attributes", "$.type")).drop("attributes")

@@ -7,8 +7,8 @@ the terminal page; an export keeps the pages before the first error.
 
 Plan shape: the chain is worked out on a small per-page summary (status, done, next link),
 which is shuffled by ``(extract_id, page_no)`` and then combined per extract with partial
-aggregation.  Page bodies are never shuffled: each page is kept or dropped by one small row per
-extract, and pages landed more than once are found by their place alone.
+aggregation.  Page bodies are never shuffled: only extracts that lose pages and the places of surplus
+copies are sent to them.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.joins import without
 from ..session import materialize
 
 PAGE_SCHEMA = T.StructType(
@@ -121,6 +122,7 @@ def _chain_parts(pages: DataFrame, with_counts: bool = False) -> tuple[DataFrame
         *[F.min(c).alias(c) for c in EXTRACT_COLUMNS],
         F.count("*").cast("int").alias("pages_landed"),
         F.max(F.col("page_no") == 0).alias("has_first"),
+        F.max("page_no").alias("last_page"),
         terminal.alias("terminal"),
         F.min(F.when(~F.col("ok"), F.col("page_no"))).alias("first_error"),
     )
@@ -133,6 +135,7 @@ def _chain_parts(pages: DataFrame, with_counts: bool = False) -> tuple[DataFrame
         "extract_id",
         *EXTRACT_COLUMNS,
         "pages_landed",
+        "last_page",
         F.col("terminal.page_no").alias("terminal_page"),
         "first_error",
         status.alias("status"),
@@ -140,14 +143,26 @@ def _chain_parts(pages: DataFrame, with_counts: bool = False) -> tuple[DataFrame
     return flagged.select("extract_id", "page_no", "n_records"), per_extract
 
 
-def _kept(page_no: Column, mode: str, status: str = "status") -> Column:
+def _kept(page_no: Column, mode: str) -> Column:
     if mode == "sync":
-        return (F.col(status) != "failed") & (page_no <= F.col("terminal_page"))
+        return (F.col("status") != "failed") & (page_no <= F.col("terminal_page"))
     if mode == "export":
         return F.col("first_error").isNull() | (page_no < F.col("first_error"))
     raise ValueError(f"mode must be 'sync' or 'export', not {mode!r}")
 
 
+def _cut_extracts(per_extract: DataFrame, mode: str) -> DataFrame:
+    """The extracts that lose pages: ``cut_extract`` and the first page number that isn't kept."""
+    if mode == "sync":
+        first = F.when(F.col("status") == "failed", F.lit(-1)).otherwise(F.col("terminal_page") + 1)
+    elif mode == "export":
+        first = F.col("first_error")
+    else:
+        raise ValueError(f"mode must be 'sync' or 'export', not {mode!r}")
+    return per_extract.select(F.col("extract_id").alias("cut_extract"), first.alias("cut_from"), "last_page").where(
+        "cut_from <= last_page").drop("last_page")
+
+
 def page_chain_status(pages: DataFrame) -> DataFrame:
     """One row per extract: its chain outcome and the pages and records a sync or export keeps."""
     flagged, per_extract = _chain_parts(pages, with_counts=True)
@@ -179,21 +194,21 @@ def read_pages(pages: DataFrame, mode: str = "sync", with_extract: bool = False)
     With ``with_extract`` the extract's ``window_hours``, ``requested_at`` and ``landed_at``
     come along.
 
-    The chain outcomes and the surplus copies are small and stored first, so Spark knows that
-    it can send them to the pages instead of shuffling the bodies.  Pages without a ``place``
-    are numbered, so they must come in the same order whenever they are computed.
+    Nearly all pages are kept, so only the exceptions are stored and sent to the pages: extracts that
+    lose some, and surplus copies.  Bodies stay where they are, however many extracts there are.
+    Pages without a ``place`` are numbered, so they must come in the same order whenever they are
+    computed.
     """
     if "place" not in pages.columns:
         pages = pages.withColumn("place", F.monotonically_increasing_id())
     _, per_extract = _chain_parts(pages)
-    # the extract's own attributes stay with its pages, so that filters on them reach the scan
-    chains = materialize(per_extract.drop(*EXTRACT_COLUMNS, "pages_landed"), "page_chains").withColumnRenamed("status", "chain")
-    surplus = materialize(surplus_pages(pages), "surplus_pages")
+    cut = materialize(_cut_extracts(per_extract, mode), "cut_extracts")
+    surplus = materialize(surplus_pages(pages).withColumnRenamed("place", "surplus"), "surplus_pages")
     extra = ["window_hours", "requested_at", "landed_at"] if with_extract else []
     body = F.from_json("body", BODY_SCHEMA)
+    kept = without(pages, cut, (F.col("extract_id") == F.col("cut_extract")) & (F.col("page_no") >= F.col("cut_from")))
     return (
-        pages.join(chains, "extract_id").where(_kept(F.col("page_no"), mode, "chain"))
-        .join(surplus, "place", "left_anti")
+        without(kept, surplus, F.col("place") == F.col("surplus"))
         .select("extract_id", "page_no", "object_type", "sync_mode", *extra,
                 F.posexplode(body["records"]).alias("pos", "record"))
         .select("extract_id", "page_no", F.col("pos").cast("int").alias("pos"), "object_type",
