@@ -7,7 +7,7 @@ taken out of the corpus counts.
 
 Counts cover the whole corpus and are never gathered in one place: documents form blocks of
 bounded size, a block asks once for each n-gram that it holds, and the answers return in the
-order of the question.  N-grams are named by 64-bit hashes.
+order of the question.  Each text is looked up once; weights and scores come from its stored counts.  N-grams are named by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
+from .batches import bound_batches
 
 WORDS, PAIRS = 0, 1
 #: A token that no text can hold, since words have no white space.
@@ -53,25 +55,37 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _hashes(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """Token hashes of each text of a block, and which texts the model may learn from."""
-    return [token_hashes(t) for t in table["text"].to_pylist()], table["learn"].to_numpy()
-
-
-def _distinct(texts: list[np.ndarray]) -> dict[int, np.ndarray]:
-    """The sorted distinct n-grams of a block by kind."""
-    return {WORDS: np.unique(np.concatenate(texts)), PAIRS: np.unique(np.concatenate([pair_hashes(t) for t in texts]))}
-
+class _Block:
+    """The n-grams of a block of texts: its sorted distinct ones, and where each token's is among them."""
+
+    def __init__(self, table: pa.Table):
+        texts = [token_hashes(t) for t in table["text"].to_pylist()]
+        self.sizes = np.array([len(t) for t in texts])
+        # each text ends with an end, which is what the first word of the next one follows
+        tokens = np.concatenate(texts)
+        self.learn = np.repeat(table["learn"].to_numpy(), self.sizes)
+        self.keys, self.place = {}, {}
+        for kind, grams in ((WORDS, tokens), (PAIRS, pair_hashes(tokens))):
+            self.keys[kind], self.place[kind] = np.unique(grams, return_inverse=True)
+
+    def own_counts(self, kind: int) -> np.ndarray:
+        """How often the texts to learn from hold each distinct n-gram."""
+        return np.bincount(self.place[kind][self.learn], minlength=len(self.keys[kind]))
+
+    def totals(self, answers: pa.Table) -> dict[int, np.ndarray]:
+        """The corpus counts of each distinct n-gram."""
+        found = {}
+        for kind, keys in self.keys.items():
+            own = answers.filter(pa.compute.equal(answers["kind"], kind)).sort_by("bucket")
+            found[kind] = np.concatenate([unpacked(t) for t in own["totals"].to_pylist()]).astype(np.int64)
+            if len(found[kind]) != len(keys):
+                raise RuntimeError("the documents changed while they were scored")
+        return found
 
-def _own_counts(grams: dict[int, np.ndarray], texts: list[np.ndarray], learn: np.ndarray) -> dict[int, np.ndarray]:
-    """How often the texts to learn from hold each n-gram of the block."""
-    chosen = [t for t, ok in zip(texts, learn) if ok]
-    counts = {kind: np.zeros(len(keys), np.int64) for kind, keys in grams.items()}
-    if chosen:
-        for kind, found in ((WORDS, chosen), (PAIRS, [pair_hashes(t) for t in chosen])):
-            keys, n = np.unique(np.concatenate(found), return_counts=True)
-            counts[kind][np.searchsorted(grams[kind], keys)] = n
-    return counts
+    def look_up(self, totals: dict[int, np.ndarray]) -> tuple[np.ndarray, int, np.ndarray]:
+        """Counts of each token, of ends, and of each token together with the one before it."""
+        ends = int(totals[WORDS][np.searchsorted(self.keys[WORDS], END)])
+        return totals[WORDS][self.place[WORDS]], ends, totals[PAIRS][self.place[PAIRS]]
 
 
 def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -83,16 +97,14 @@ def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
     bits = buckets.bit_length() - 1
 
     def ask(table: pa.Table) -> pa.Table:
-        texts, learn = _hashes(table)
-        grams = _distinct(texts)
-        counts = _own_counts(grams, texts, learn)
-        rows = []
-        for kind, keys in grams.items():
+        block, rows = _Block(table), []
+        for kind, keys in block.keys.items():
+            counts = block.own_counts(kind)
             edges = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(buckets + 1))
             for bucket in np.flatnonzero(np.diff(edges)).tolist():
                 part = slice(edges[bucket], edges[bucket + 1])
                 steps = np.diff(keys[part], prepend=np.uint64(0))
-                rows.append((table["block"][0].as_py(), kind, bucket, packed(steps), packed(counts[kind][part])))
+                rows.append((table["block"][0].as_py(), kind, bucket, packed(steps), packed(counts[part])))
         return pa.table(list(zip(*rows)), schema=asked)
 
     def answer(table: pa.Table) -> pa.Table:
@@ -114,35 +126,10 @@ def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
         answer, "block long, kind int, bucket int, totals binary, types long, tokens long")
 
 
-class _Block:
-    """A block's texts with the corpus counts of their n-grams."""
-
-    def __init__(self, table: pa.Table, answers: pa.Table):
-        self.texts, self.learn = _hashes(table)
-        self.grams = _distinct(self.texts)
-        self.totals = {}
-        for kind in (WORDS, PAIRS):
-            own = answers.filter(pa.compute.equal(answers["kind"], kind)).sort_by("bucket")
-            self.totals[kind] = np.concatenate([unpacked(t) for t in own["totals"].to_pylist()]).astype(np.int64)
-            if len(self.totals[kind]) != len(self.grams[kind]):
-                raise RuntimeError("the documents changed while they were scored")
-
-    def delete_own(self) -> None:
-        """Take this block's own counts out of the corpus counts."""
-        own = _own_counts(self.grams, self.texts, self.learn)
-        self.totals = {kind: total - own[kind] for kind, total in self.totals.items()}
-
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Counts of each token, of the token before it, and of both together."""
-        words = self.totals[WORDS][np.searchsorted(self.grams[WORDS], tokens)]
-        ends = self.totals[WORDS][np.searchsorted(self.grams[WORDS], END)]
-        return words, np.concatenate([[ends], words[:-1]]), self.totals[PAIRS][np.searchsorted(self.grams[PAIRS], pair_hashes(tokens))]
-
-
-def _levels(words: np.ndarray, before: np.ndarray, pairs: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Frequency bucket of the context, and relative frequencies after it and overall."""
-    bucket = np.log2(before + 1.0).astype(np.int64)
-    return bucket, pairs / np.maximum(before, 1), words / max(tokens, 1)
+def _levels(words: np.ndarray, ends: int, pairs: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Frequency bucket of each token's context, and its relative frequencies after that and overall."""
+    before = np.concatenate([[ends], words[:-1]])
+    return np.log2(before + 1.0).astype(np.int64), pairs / np.maximum(before, 1), words / max(tokens, 1)
 
 
 def learn_weights(profile: list[tuple[int, float, float, int]], uniform: float, rounds: int = 50) -> np.ndarray:
@@ -190,35 +177,43 @@ def score_texts(documents: DataFrame, learn: Column, block_chars: int = 8_000_00
     types, tokens = total["types"] or 0, total["tokens"] or 0
     uniform = 1 / (types + 1)
 
-    def profile(_: tuple, table: pa.Table, own: pa.Table) -> pa.Table:
-        found = _Block(table, own)
-        found.delete_own()
-        looked = [found.look_up(t) for t, ok in zip(found.texts, found.learn) if ok]
-        if not looked:
-            return pa.table({c: pa.array([], t) for c, t in (("b", pa.int64()), ("p", pa.int64()), ("w", pa.int64()), ("n", pa.int64()))})
-        bucket, after, overall = _levels(*map(np.concatenate, zip(*looked)), tokens)
+    def look_up(_: tuple, table: pa.Table, own: pa.Table) -> pa.Table:
+        block = _Block(table)
+        totals = block.totals(own)
+        words, ends, pairs = block.look_up(totals)
+        # what the texts to learn from look like to a model that hasn't seen this block
+        unseen = block.look_up({kind: total - block.own_counts(kind) for kind, total in totals.items()})
+        bucket, after, overall = (level[block.learn] for level in _levels(*unseen, tokens))
         # frequencies to a quarter of a power of two, 0 for none
         steps = [np.where(f > 0, np.round(4 * np.log2(np.maximum(f, 1e-18))) - 1, 0).astype(np.int64) for f in (after, overall)]
-        rows, n = np.unique(np.column_stack([bucket, *steps]), axis=0, return_counts=True)
-        return pa.table({"b": rows[:, 0], "p": rows[:, 1], "w": rows[:, 2], "n": n.astype(np.int64)})
-
-    seen = (blocks.select("block", "text", "learn").groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(profile, "b long, p long, w long, n long").groupBy("b", "p", "w").agg(F.sum("n").alias("n")).collect())
+        seen, n = np.unique(np.column_stack([bucket, *steps]), axis=0, return_counts=True)
+        profile = [{"b": b, "p": p, "w": w, "n": k} for (b, p, w), k in zip(seen.tolist(), n.tolist())]
+        cuts = np.cumsum(block.sizes)[:-1]
+        parts = [pa.array([packed(c) for c in np.split(counts, cuts)], pa.binary()) for counts in (words, pairs)]
+        profiles = pa.array([profile] + [None] * (table.num_rows - 1), pa.list_(pa.struct([(c, pa.int64()) for c in "bpwn"])))
+        return pa.table([table["row"], *parts, pa.array([ends] * table.num_rows, pa.int64()), profiles], names=["row", "words", "pairs", "ends", "profile"])
+
+    schema = T.StructType([blocks.schema["row"], *(T.StructField(c, T.BinaryType()) for c in ("words", "pairs")), T.StructField("ends", T.LongType()),
+                           T.StructField("profile", T.ArrayType(T.StructType([T.StructField(c, T.LongType()) for c in "bpwn"])))])
+    # stored, so that no text is read again once the weights are known
+    looked = materialize(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(look_up, schema), "looked_up")
+    seen = looked.select(F.inline("profile")).groupBy("b", "p", "w").agg(F.sum("n").alias("n")).collect()
     frequency = lambda step: 2 ** ((step + 1) / 4) if step else 0.0
     weights = learn_weights([(r["b"], frequency(r["p"]), frequency(r["w"]), r["n"]) for r in seen], uniform)
 
-    def score(_: tuple, table: pa.Table, own: pa.Table) -> pa.Table:
-        found, rows = _Block(table, own), []
-        for text in found.texts:
-            counts = found.look_up(text)
-            bucket, after, overall = _levels(*counts, tokens)
+    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
+    def score(words: pd.Series, pairs: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        rows = []
+        for own, both, first in zip(words, pairs, ends):
+            own = unpacked(own).astype(np.int64)
+            bucket, after, overall = _levels(own, first, unpacked(both).astype(np.int64), tokens)
             mixed = weights[bucket]
             model = np.log10(mixed[:, 0] * after + mixed[:, 1] * overall + mixed[:, 2] * uniform).sum()
-            base = np.log10((counts[0] + 0.5) / (tokens + 0.5 * (types + 1))).sum()
-            rows.append((len(text), int((counts[0] > 0).sum()), tokens, float(base), float(model)))
-        scores = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.float64()] * 2)]
-        return pa.table([table["row"], *scores], names=["row", *added])
-
-    schema = T.StructType([blocks.schema["row"], *(T.StructField(c, T.LongType()) for c in added[:3]), *(T.StructField(c, T.DoubleType()) for c in added[3:])])
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
-    return scored.select(*(F.col("row")[c].alias(c) for c in others), *added)
+            base = np.log10((own + 0.5) / (tokens + 0.5 * (types + 1))).sum()
+            rows.append((len(own), int((own > 0).sum()), float(base), float(model)))
+        return pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
+
+    bound_batches()
+    scored = looked.select("row", score("words", "pairs", "ends").alias("s"))
+    return scored.select(*(F.col("row")[c].alias(c) for c in others), "s.n_tokens", "s.n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                         "s.base_score", "s.score")
