@@ -19,13 +19,16 @@ from .catalog import ACCOUNTS, BY_NAME, OBJEKTS, OWNER_RELATIONSHIPS, SPECS, UNI
 from .operators import (
     checks,
     conform,
+    costs,
     deletes,
     dossiers,
+    erasure,
     formulas,
     hierarchy,
     history,
     merge,
     ownership,
+    parties,
     profile,
     rebuild,
     reports,
@@ -350,6 +353,11 @@ def owner_portfolio(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
                                      _table(spark, data_dir, "units"), as_of)
 
 
+def owner_cost_shares(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Each owner's share of its buildings' costs for a year, by living area and days owned."""
+    return costs.owner_cost_shares(_table(spark, data_dir, "units"), _table(spark, data_dir, "owner_relationships"), year)
+
+
 def building_owner_emails(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per building, the email addresses of its owners active on a date."""
     return ownership.building_owner_emails(_table(spark, data_dir, "owner_relationships"),
@@ -626,6 +634,25 @@ def apply_delete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def erase_records(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Requested records erased from the landed pages, whose new version is written to ``path``.
+
+    By default that is a new folder under the checkpoint folder.  Returns the pages that lose records.
+    """
+    pages, changed = erasure.erase_records(_pages(spark, data_dir), _requests(spark, data_dir))
+    pages.write.parquet(path or output_path(spark, "erase_records"))
+    return changed
+
+
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts of one party merged into the oldest, which all references then name."""
+    t = load_tables(spark, data_dir)
+    removed, merged = parties.merge_duplicates(t["accounts"], t["objekts"], t["owner_relationships"])
+    for name, df in merged.items():
+        write_version(spark, df, BY_NAME[name], "merge_duplicate_accounts")
+    return removed
+
+
 # ---------------------------------------------------------------- storage
 
 

@@ -6,7 +6,7 @@ the stored tables, and are used to check the Spark jobs independently.
 
 from __future__ import annotations
 
-from .operators import checks, deletes, ownership, reports, rollups
+from .operators import checks, costs, deletes, ownership, reports, rollups
 
 ORACLE_SQL = {
     "table_counts": reports.TABLE_COUNTS_SQL,
@@ -30,6 +30,7 @@ ORACLE_SQL = {
     "owner_portfolio": ownership.OWNER_PORTFOLIO_SQL,
     "building_owner_emails": ownership.BUILDING_OWNER_EMAILS_SQL,
     "ownership_overlaps": ownership.OWNERSHIP_OVERLAPS_SQL,
+    "owner_cost_shares": costs.OWNER_COST_SHARES_SQL,
     "rollup_unit_counts": rollups.ROLLUP_UNIT_COUNTS_SQL,
     "rollup_contract_counts": rollups.ROLLUP_CONTRACT_COUNTS_SQL,
     "rollup_contract_end": rollups.ROLLUP_CONTRACT_END_SQL,
