@@ -87,7 +87,8 @@ def usual_margins(labelled: DataFrame, dictionaries: dict[str, bytes], lost: flo
 
     Learns from about ``texts`` distinct texts of each language in ``labelled`` that aren't in the
     dictionaries, which were made with the same ``passage_chars``.  A length with few texts is
-    judged with the lengths next to it; a language with too few for the share gets no entry.
+    judged with the lengths next to it, and a language with few texts with the other languages.
+    Where all texts together are too few to show the share, the margin shrinks with their number.
     """
     drawn = _drawn(labelled, texts)
     if drawn is None:
@@ -101,15 +102,19 @@ def usual_margins(labelled: DataFrame, dictionaries: dict[str, bytes], lost: flo
     named = (drawn.distinct().where(fresh(_passage(passage_chars)))
              .select("lang", F.octet_length(F.lower("text")).alias("bytes"), identify(F.col("text"), dictionaries).alias("found")))
     right = named.where("found.lang = lang").select("lang", "bytes", "found.score").toPandas()
-    least, margins = round(1 / lost), {}
-    for lang, own in right.groupby("lang"):
-        scores, bits = own["score"].to_numpy(), np.array([int(n).bit_length() for n in own["bytes"]])
-        if len(scores) >= least:
-            margins[lang] = {}
-            for length in range(int(bits.max()) + 1):
-                away = np.abs(bits - length)
-                near = scores[away <= np.partition(away, least - 1)[least - 1]]
-                margins[lang][length] = float(np.quantile(near, lost, method="lower"))
+    if right.empty:
+        return {}
+    least = min(round(1 / lost), len(right))
+    scores, bits = right["score"].to_numpy(), np.array([int(n).bit_length() for n in right["bytes"]])
+    longest, margins = int(bits.max()), {}
+    for lang in dictionaries:
+        # texts of other languages come after all of its own
+        other = (right["lang"] != lang).to_numpy() * (longest + 1)
+        margins[lang] = {}
+        for length in range(longest + 1):
+            away = np.abs(bits - length) + other
+            near = scores[away <= np.partition(away, least - 1)[least - 1]]
+            margins[lang][length] = float(np.quantile(near, lost, method="higher")) * min(1.0, lost * len(right)) ** 0.5
     return margins
 
 
