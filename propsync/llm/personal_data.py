@@ -4,7 +4,7 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers.  Other str
 be personal data (loosely written numbers, broken addresses, repeats of a found user name) are
 the open nodes of a conditional random field over the document's mentions:
 
-* a node potential says how often mentions of that shape are personal data,
+* a node potential says how often mentions of that shape, after that word, are personal data,
 * a chain potential ties neighbouring mentions,
 * a skip potential ties mentions with the same digits or user name, however far apart.
 
@@ -22,11 +22,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .batches import bound_batches
 from .folds import hashed_share
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS)
+# Where nothing else is known, a mention is most likely nothing personal.
+NOTHING_PERSONAL = np.array([0.8] + [0.2 / len(KINDS)] * len(KINDS))
 SPANS = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,6 +42,7 @@ NUMBER = re.compile(r"(?<![0-9A-Za-z])\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+(?![0-
 # starts only where a word starts, so that long words are read once
 HANDLE = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]+")
 ANY = re.compile(r"[0-9@]")
+LAST_WORD = re.compile(r"([^\W\d_]+)[\W\d_]*$")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -105,9 +109,17 @@ def shape(mention: str) -> str:
         return "name"
     if 13 <= len(digits) <= 19:
         return f"long number, check sum {'right' if passes_luhn(digits) else 'wrong'}"
-    groups = len(re.findall("[0-9]+", mention))
-    dots = mention.count(".")
-    return f"{min(len(digits), 20)} digits, {min(groups, 5)} groups, {min(dots, 3)} dots"
+    groups = re.findall("[0-9]+", mention)
+    if mention.count(".") == 3 and len(groups) == 4:
+        return f"four parts, {'right' if all(len(g) <= 3 and int(g) <= 255 for g in groups) else 'wrong'}"
+    # a country code in front makes no difference
+    return f"{'too long' if len(digits) > 15 else 'groups of'} {' '.join(str(min(len(g), 20)) for g in groups[-3:])}"
+
+
+def word_before(text: str, start: int) -> str:
+    """The last word in the 40 characters before a mention, in lower case; empty without one."""
+    found = LAST_WORD.search(text[max(0, start - 40):start])
+    return found.group(1).lower() if found else ""
 
 
 def identity(mention: str) -> str:
@@ -150,13 +162,48 @@ def _repeats(nodes: list[tuple[int, int, int | None]], skip: list[tuple[int, int
     return {b for a, b in skip if nodes[a][2] is not None and nodes[b][2] is None}
 
 
-def train(documents: DataFrame, sample_documents: int = 20_000) -> dict:
+def estimate_labels(seen: list[tuple[str, str, int | None, int]], rounds: int = 20) -> dict:
+    """Expected counts of labels by shape and by word before, from rows of shape, word, label and number.
+
+    Labels of None are unknown and estimated by expectation-maximisation: a mention is likely what
+    others of its shape after its word are.  Shapes that no pattern ever found start out, and mostly
+    stay, as nothing personal.
+    """
+    size = len(LABELS)
+    shapes = {row[0]: i for i, row in enumerate(seen)}
+    words = {row[1]: i for i, row in enumerate(seen)}
+    s, w = np.array([shapes[r[0]] for r in seen], dtype=int), np.array([words[r[1]] for r in seen], dtype=int)
+    n = np.array([r[3] for r in seen], dtype=float)
+    known = np.array([r[2] is not None for r in seen], dtype=bool)
+    belief = np.array([np.eye(size)[r[2]] if r[2] is not None else NOTHING_PERSONAL for r in seen]).reshape(-1, size)
+    by_shape, by_word = np.zeros((len(seen), size)), np.zeros((len(seen), size))
+    found = np.zeros((len(seen), size))
+    np.add.at(found, s[known], belief[known] * n[known, None])
+    for _ in range(rounds):
+        by_shape[:], by_word[:] = found + NOTHING_PERSONAL, 0
+        np.add.at(by_word, w, belief * n[:, None])
+        # only what was found can make a shape personal; open mentions can speak against it
+        np.add.at(by_shape[:, 0], s[~known], (belief[:, 0] * n)[~known])
+        own = by_shape[s] / by_shape[s].sum(1, keepdims=True) * word_weights(by_word[w], by_word.sum(0))
+        belief[~known] = (own / own.sum(1, keepdims=True))[~known]
+    return ({("node", name, label): float(by_shape[i, label]) for name, i in shapes.items() for label in range(size)}
+            | {("before", name, label): float(by_word[i, label]) for name, i in words.items() for label in range(size)})
+
+
+def word_weights(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How much more often a word stands before each label than before all mentions; near 1 for rare words."""
+    share = (totals + 1) / (totals + 1).sum()
+    return (counts + 5 * share) / (counts.sum(-1, keepdims=True) + 5) / share
+
+
+def train(documents: DataFrame, sample_documents: int = 20_000, context_words: int = 2000) -> dict:
     """Potentials from the corpus itself, each factor fitted on its own.
 
-    The labels are the pattern matches.  Open mentions count as other, except for those that may
-    repeat a found one: their label is what the field is to find, so they aren't counted, and skip
-    links count between found mentions only.  Learns from a bounded sample of about
-    ``sample_documents`` texts, chosen by hash.  Returns smoothed counts only.
+    The labels are the pattern matches; those of open mentions are estimated, except for mentions
+    that may repeat a found one: their links decide.  Chain and skip links count between found mentions
+    only.  Learns from a bounded sample of about ``sample_documents`` texts, chosen by hash, and tells
+    the ``context_words`` most frequent words before a mention apart.  Returns smoothed counts only;
+    an empty table gives none.
     """
     bound_batches()
     total = documents.count()
@@ -170,16 +217,21 @@ def train(documents: DataFrame, sample_documents: int = 20_000) -> dict:
                     continue
                 nodes = mentions(text)
                 skip = _skip_links(text, nodes)
-                unknown = _repeats(nodes, skip)
-                labels = [None if i in unknown else label or 0 for i, (_, _, label) in enumerate(nodes)]
-                seen.update(("node", shape(text[s:e]), label) for (s, e, _), label in zip(nodes, labels) if label is not None)
-                seen.update(("chain", str(a), b) for a, b in zip(labels, labels[1:]) if a is not None and b is not None)
-                seen.update(("skip", "", int(labels[i] == labels[j])) for i, j in skip if nodes[i][2] and nodes[j][2])
-            yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["factor", "given", "label", "n"])
-
-    rows = (sample.mapInPandas(count, "factor string, given string, label int, n long")
-            .groupBy("factor", "given", "label").agg(F.sum("n").alias("n")).collect())
-    return {(r["factor"], r["given"], r["label"]): r["n"] for r in rows}
+                repeats = _repeats(nodes, skip)
+                seen.update(("mention", shape(text[s:e]), word_before(text, s), -1 if label is None else label)
+                            for i, (s, e, label) in enumerate(nodes) if i not in repeats)
+                seen.update(("chain", str(a), "", b) for (_, _, a), (_, _, b) in zip(nodes, nodes[1:]) if a is not None and b is not None)
+                seen.update(("skip", "", "", int(nodes[i][2] == nodes[j][2])) for i, j in skip if nodes[i][2] and nodes[j][2])
+            yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["factor", "given", "before", "label", "n"])
+
+    keys = ["factor", "given", "before", "label"]
+    counts = materialize(sample.mapInPandas(count, "factor string, given string, before string, label int, n long")
+                         .groupBy(*keys).agg(F.sum("n").alias("n")), "mentions")
+    frequent = counts.groupBy("before").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "before").limit(context_words)
+    known = F.col("before").isin([r["before"] for r in frequent.collect()])
+    rows = counts.withColumn("before", F.when(known, F.col("before")).otherwise("")).groupBy(*keys).agg(F.sum("n").alias("n")).orderBy(*keys).collect()
+    seen = [(r["given"], r["before"], None if r["label"] < 0 else r["label"], r["n"]) for r in rows if r["factor"] == "mention"]
+    return estimate_labels(seen) | {(r["factor"], r["given"], r["label"]): r["n"] for r in rows if r["factor"] != "mention"}
 
 
 class SkipChain:
@@ -187,16 +239,18 @@ class SkipChain:
 
     def __init__(self, counts: dict):
         size = len(LABELS)
-        self.shapes: dict[str, np.ndarray] = {}
+        own: dict[str, dict[str, np.ndarray]] = {"node": {}, "before": {}}
         for (factor, given, label), n in counts.items():
-            if factor == "node":
-                self.shapes.setdefault(given, np.full(size, 0.1))[label] += n
-        self.shapes = {k: v / v.sum() for k, v in self.shapes.items()}
-        # an unknown shape is most likely nothing personal
-        self.unknown = np.array([0.8] + [0.2 / len(KINDS)] * len(KINDS))
+            if factor in own:
+                own[factor].setdefault(given, np.zeros(size))[label] += n
+        self.shapes = {k: v / v.sum() for k, v in own["node"].items()}
+        totals = sum(own["before"].values(), np.zeros(size))
+        self.words = {k: word_weights(v, totals) for k, v in own["before"].items()}
         chain = np.array([[counts.get(("chain", str(a), b), 0) + 1.0 for b in range(size)] for a in range(size)])
         # pointwise dependence, damped: a neighbour alone shouldn't settle a label
         self.chain = np.sqrt(chain * chain.sum() / chain.sum(1, keepdims=True) / chain.sum(0, keepdims=True))
+        # what is nothing personal says nothing about its neighbours
+        self.chain[0, :] = self.chain[:, 0] = 1
         agree, differ = counts.get(("skip", "", 1), 0) + 19.0, counts.get(("skip", "", 0), 0) + 1.0
         self.skip = np.where(np.eye(size, dtype=bool), agree / (agree + differ), differ / (agree + differ) / (size - 1))
 
@@ -207,7 +261,8 @@ class SkipChain:
         its links speak for it.
         """
         size = len(LABELS)
-        own = np.array([np.eye(size)[label] if label is not None else self.shapes.get(shape(text[s:e]), self.unknown)
+        own = np.array([np.eye(size)[label] if label is not None else
+                        self.shapes.get(shape(text[s:e]), NOTHING_PERSONAL) * self.words.get(word_before(text, s), 1)
                         for s, e, label in nodes])
         chain, skip = [(i, i + 1) for i in range(len(nodes) - 1)], _skip_links(text, nodes)
         own[list(_repeats(nodes, skip))] = 1 / size
