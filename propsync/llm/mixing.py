@@ -51,11 +51,14 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_
     documents.  ``copies`` is the number of times that the mix takes a document, at most
     ``max_copies``.  The words taken from a source differ from its target by half a document at
     most; rows that repeat an id share their draw.  The same rows give the same mix in every run.
-    The table is read three times, so rows whose size is costly should be stored before.
+    The table is read three times, so rows whose size is costly should be stored before.  Other
+    columns stay as they are, whatever their names; columns named like the three added ones are replaced.
     """
     columns = [c for c in documents.columns if c not in ("source_size", "target", "copies")]
     liking = preference if preference is not None else 1 / F.sqrt(F.greatest(F.col("size"), F.lit(1)))
-    sources = documents.withColumn("_liking", liking).groupBy("source").agg(
+    # the rows travel as one column, so that none of their names can clash with those used here
+    rows = documents.select("doc_id", "source", "size", liking.alias("_liking"), F.struct(*columns).alias("_row"))
+    sources = rows.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("_liking")).alias("liking"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = (source_targets(sources, weights, max_copies).withColumn("whole", F.floor(rate))
@@ -66,10 +69,10 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_
     plan = materialize(plan, "mix")
 
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    inclusion = F.least(F.col("share") * liking * F.col("source_size") / F.col("liking"), F.lit(1 - 1e-9))
+    inclusion = F.least(F.col("share") * F.col("_liking") * F.col("source_size") / F.col("liking"), F.lit(1 - 1e-9))
     odds = draw / (1 - draw) * (1 - inclusion) / inclusion
     # the same order as the odds, but between 0 and 1
-    ranked = (documents.select(*columns).join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    ranked = (rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
               .withColumn("_rank", F.when(F.col("share") > 0, odds / (1 + odds)).otherwise(1.0))
               .withColumn("_bin", F.floor(F.col("_rank") * RANK_BINS)))
 
@@ -92,7 +95,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_
         .otherwise(F.col("last")).alias("last")), "mix")
     extra = F.coalesce((F.col("share") > 0) & (F.col("_rank") <= F.col("last")), F.lit(False)).cast("int")
     return (ranked.join(limits, F.col("source").eqNullSafe(F.col("_t")), "left")
-            .select(*columns, "source_size", "target", (F.col("whole") + extra).cast("int").alias("copies")))
+            .select("_row.*", "source_size", "target", (F.col("whole") + extra).cast("int").alias("copies")))
 
 
 def take_mix(documents: DataFrame, **options) -> DataFrame:
