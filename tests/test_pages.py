@@ -6,6 +6,7 @@ import model
 from compare import normalize
 from conftest import data_dir
 from propsync import jobs
+from propsync.sources import pages as pg
 
 SCALES = ["sf0.001", "odd", "sf0.01"]
 
@@ -63,3 +64,11 @@ def test_sync_counts(spark, case):
         alive = [r for r in mine if model.live(r)]
         want[e] = (len(mine), len(alive), len({r.get("Id") for r in alive if r.get("Id") is not None}))
     assert got == want
+
+
+def test_few_page_bodies_are_held_at_once(spark, tmp_path):
+    spark.conf.unset("spark.sql.parquet.columnarReaderBatchSize")
+    spark.createDataFrame([], pg.PAGE_SCHEMA).write.parquet(f"{tmp_path}/pages")
+    pg.load_pages(spark, f"{tmp_path}/pages")
+    # a body may take a megabyte
+    assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 100
