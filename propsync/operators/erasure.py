@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import lookup
+from ..functions.joins import lookup, with_exceptions, without
 from ..session import materialize
 
 BLANKS = re.compile(r"[ \t\r\n]*")
@@ -57,7 +57,9 @@ def erase_records(pages: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     matched with distinct ids, so a record that most pages hold is looked up once.  Ids are listed
     in page order, null for a record without one.
     """
-    found = pages.select("place", "extract_id", "page_no", "object_type", F.from_json("body", IDS)["records"].alias("records"))
+    # stored, so that bodies are parsed once
+    found = materialize(pages.select("place", "extract_id", "page_no", "object_type", F.from_json("body", IDS)["records"].alias("records"))
+                        .where("records is not null"), "page_ids")
     records = found.select("place", "object_type", F.posexplode("records").alias("position", "record")).select("place", "object_type", "position", "record.Id")
     gone = materialize(_requested(records, requests), "erased_ids")
     key = F.concat_ws(" ", "object_type", "id")
@@ -66,10 +68,13 @@ def erase_records(pages: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
 
     @F.pandas_udf("string")
     def cut(bodies: pd.Series, positions: pd.Series) -> pd.Series:
-        return pd.Series([b if p is None else without_records(b, set(p)) for b, p in zip(bodies, positions)], dtype=object)
+        return pd.Series([without_records(b, set(p)) for b, p in zip(bodies, positions)], dtype=object)
 
+    # only pages that lose records pass through Python; bodies stay where they are
     columns = [c for c in pages.columns if c != "place"]
-    cleaned = pages.join(lost, "place", "left").withColumn("body", cut("body", "positions")).select(*columns)
+    untouched = without(pages, lost.select(F.col("place").alias("changed")), F.col("place") == F.col("changed"))
+    cleaned = untouched.select(*columns).unionByName(
+        with_exceptions(pages, lost, "place").withColumn("body", cut("body", "positions")).select(*columns))
     own = lambda keep: F.transform(F.filter("numbered", lambda r: F.array_contains("positions", r["position"]) != F.lit(keep)), lambda r: r["id"])
     numbered = F.transform("records", lambda r, i: F.struct(i.alias("position"), r["Id"].alias("id")))
     changed = (found.join(lost, "place").withColumn("numbered", numbered)
