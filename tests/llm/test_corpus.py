@@ -338,6 +338,13 @@ def usable(rows):
     return kept
 
 
+def test_personal_data_is_counted_in_all_texts(spark):
+    # made up for the test
+    texts = spark.range(25_000).select(F.format_string("m%d@mail.example 10.0.0.1", "id").alias("text"))
+    counts = personal_data.train(texts)
+    assert counts["chain", str(personal_data.LABELS.index("email")), personal_data.LABELS.index("ip")] == 25_000
+
+
 def test_vector_links_equal_brute_force(spark):
     rows, table = vectors(spark, 200)
     got = {r.vec_id: r for r in embedding_dedup.near_duplicates(table, window=16).collect()}
