@@ -248,3 +248,16 @@ def test_accounts_that_stay_protect_their_parents(spark):
     stay = {"c0", "c1", "c2", "c3", "c4", "q1", "q2"}
     assert outcome == {i: "blocked" if i in stay else "deleted" for i in parents}
     assert {r.id for r in kept["accounts"].collect()} == stay
+
+
+def test_fields_are_checked_in_one_pass(spark, tmp_path):
+    sent = full_record(UNITS, Id="U1", Name=None, Trigger__c="many", CreatedDate="soon")
+    del sent["Objekt__c"]
+    path = str(tmp_path / "records")
+    records_df(spark, UNITS, [sent, full_record(UNITS, Id="U2")]).write.parquet(path)
+    found = checks.incoming_violations(spark.read.parquet(path), ("missing_field", "not_null", "domain"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert sorted((r.id, r.rule, r.column, r.value) for r in found.collect()) == [
+        ("U1", "missing_field", "objekt__c", None), ("U1", "not_null", "created_date", None), ("U1", "not_null", "name", None),
+        ("U1", "not_null", "objekt__c", None), ("U1", "unparseable", "created_date", "soon"), ("U1", "unparseable", "trigger__c", "many")]
