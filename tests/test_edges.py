@@ -7,7 +7,10 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from propsync.catalog import ACCOUNTS, OBJEKTS, OWNER_RELATIONSHIPS, UNITS
+from propsync.functions.values import parse_instant
 from propsync.operators import checks, conform, deletes, merge, ownership, rollups
 from propsync.operators.batches import typed_records
 from propsync.plans import sync
@@ -261,3 +264,20 @@ def test_fields_are_checked_in_one_pass(spark, tmp_path):
     assert sorted((r.id, r.rule, r.column, r.value) for r in found.collect()) == [
         ("U1", "missing_field", "objekt__c", None), ("U1", "not_null", "created_date", None), ("U1", "not_null", "name", None),
         ("U1", "not_null", "objekt__c", None), ("U1", "unparseable", "created_date", "soon"), ("U1", "unparseable", "trigger__c", "many")]
+
+
+def test_instants_in_utc_and_elsewhere(spark):
+    expected = {
+        "2024-01-02T03:04:05.678+0000": "2024-01-02 03:04:05.678", "2024-01-02 03:04:05Z": "2024-01-02 03:04:05",
+        "2024-01-02T03:04:05+00:00": "2024-01-02 03:04:05", "2024-01-02T03:04:05.1234567Z": "2024-01-02 03:04:05.123456",
+        "2024-01-02T03:04:05+01:30": "2024-01-02 01:34:05", "2024-01-02T03:04": "2024-01-02 03:04:00",
+        "2024-02-30T03:04:05Z": None, "2024-01-02T24:00:00Z": None, "2024-01-02": None,
+    }
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        texts = spark.createDataFrame([(t,) for t in expected], "t string")
+        got = {r.t: r.i for r in texts.select("t", parse_instant(F.col("t")).cast("string").alias("i")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == expected
