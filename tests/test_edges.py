@@ -281,3 +281,11 @@ def test_instants_in_utc_and_elsewhere(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == expected
+
+
+def test_record_rules_are_kept_compilable(spark, tmp_path):
+    path = str(tmp_path / "pages")
+    pages_df(spark, [(1, 0, 200, {"done": True, "records": []}, "Account")]).write.parquet(path)
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    pg.load_pages(spark, path)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
