@@ -15,6 +15,7 @@ from compare import normalize
 from conftest import data_dir
 from propsync import jobs
 from propsync.catalog import SPECS
+from propsync.sources.pages import PAGE_SCHEMA
 from propsync.sources.tables import load_tables
 from propsync.streaming import sync_stream as stream
 
@@ -150,6 +151,16 @@ def test_extracts_spread_over_many_files_are_applied_once(spark, monkeypatch):
     assert {r.extract_id: (r.table, r.outcome, r.inserted, r.updated, r.violations) for r in stream.stream_outcomes(spark, state).collect()} == want
 
 
+def test_a_long_backlog_takes_few_steps(spark, tmp_path):
+    """Each step takes twice as many extracts as the one before, so three of them need two steps."""
+    at = dt.datetime(2024, 1, 1)
+    rows = [(n, 0, "Account", "full", None, at, at, 200, '{"done": true, "records": []}') for n in (1, 2, 3)]
+    landing, state = str(tmp_path / "api_pages.parquet"), str(tmp_path / "state")
+    spark.createDataFrame(rows, PAGE_SCHEMA).write.parquet(landing)
+    assert stream.sync_landed(spark, state, load_tables(spark, data_dir("sf0.001")), landing, extracts_per_step=1) == 2
+    assert {r.extract_id: r.outcome for r in stream.stream_outcomes(spark, state).collect()} == dict.fromkeys((1, 2, 3), "empty")
+
+
 def test_incremental_sync_continues_from_full_sync(spark, tmp_path):
     """With a shared state folder the second sync starts from the tables that the first one committed."""
     folder, state = tmp_path / "data", str(tmp_path / "state")
