@@ -374,6 +374,18 @@ def test_vector_links_in_a_common_direction(spark):
     assert all(n <= want[i] for i, n in got.items())
 
 
+def test_every_link_is_found_beside_a_crowd(spark):
+    pick = np.random.default_rng(13)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    # a crowd of near copies; 40 of them have one more neighbour each, too far from the rest of the crowd
+    crowd = unit(np.eye(64)[0] + 0.002 * pick.standard_normal((400, 64)))
+    turned = lambda angle: np.cos(angle) * np.eye(64)[0] + np.sin(angle) * np.eye(64)[1:41]
+    points = np.concatenate([unit(pick.standard_normal((400, 64))), crowd, turned(0.05), turned(0.05 + np.arccos(0.981))])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(table, window=16).collect()}
+    assert got == {i: (0, i) if i < 400 else (439 + (i >= 800), 400) if i < 840 else (1, 400) for i in range(880)}
+
+
 def test_vectors_of_each_length_are_linked(spark):
     pick = np.random.default_rng(12)
     rows = [v.tolist() for length, n in ((8, 60), (5, 40)) for v in pick.standard_normal((n, length))]
